@@ -109,3 +109,140 @@ def release_deploy_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_object_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return scripts.script_object_references(_x(spark, data_dir).sql_scripts)
+
+
+# Reference SQL (DuckDB dialect, over the raw extracts registered as views
+# under their table names) stating what several jobs above return.  Tests
+# compare each job with its statement.
+
+# Whitespace as Python's str.strip() sees it, for RE2.
+_WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(x: str) -> str:
+    return "regexp_replace(" + x + ", '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+
+
+_CATEGORY = ("CASE WHEN upper({p}) LIKE '%TABLES%' THEN 'TABLES' WHEN upper({p}) LIKE '%VIEWS%' THEN 'VIEWS' "
+             "WHEN upper({p}) LIKE '%PROCEDURES%' THEN 'PROCEDURES' "
+             "WHEN upper({p}) LIKE '%TRIGGERS%' THEN 'TRIGGERS' END")
+
+MANIFEST_LINES_SQL = f"""
+SELECT release_id, line_no, path, {_CATEGORY.format(p="path")} AS category
+FROM (SELECT release_id, line_no, {_strip("line")} AS path FROM release_manifests)
+"""
+
+LIST_PROCEDURES_SQL = """
+SELECT database_name, schema_name, object_name AS procedure_name FROM catalog_objects
+WHERE object_type = 'PROCEDURE'
+"""
+
+OBJECT_INVENTORY_SQL = """
+SELECT o.database_name, o.schema_name, o.object_name,
+       CASE o.object_type WHEN 'BASE TABLE' THEN 'TABLES' WHEN 'VIEW' THEN 'VIEWS' ELSE 'PROCEDURES' END AS kind,
+       CASE o.object_type WHEN 'BASE TABLE' THEN 'Tables' WHEN 'VIEW' THEN 'Views' ELSE 'Procedures' END AS folder
+FROM catalog_objects o
+WHERE o.object_type IN ('BASE TABLE', 'VIEW', 'PROCEDURE')
+  AND EXISTS (SELECT 1 FROM catalog_schemata s WHERE s.database_name = o.database_name
+              AND s.schema_name = o.schema_name AND s.schema_name NOT IN ('INFORMATION_SCHEMA', 'PUBLIC'))
+"""
+
+SCHEMA_OBJECT_SUMMARY_SQL = """
+SELECT s.database_name, s.schema_name,
+       count(CASE WHEN o.object_type = 'BASE TABLE' THEN 1 END) AS base_tables,
+       count(CASE WHEN o.object_type = 'VIEW' THEN 1 END) AS views,
+       count(CASE WHEN o.object_type = 'PROCEDURE' THEN 1 END) AS procedures
+FROM (SELECT DISTINCT database_name, schema_name FROM catalog_schemata
+      WHERE schema_name NOT IN ('INFORMATION_SCHEMA', 'PUBLIC')) s
+LEFT JOIN catalog_objects o ON o.database_name = s.database_name AND o.schema_name = s.schema_name
+GROUP BY 1, 2
+"""
+
+STALE_CATALOG_OBJECTS_SQL = """
+SELECT database_name, schema_name, object_name, object_type FROM catalog_objects o
+WHERE NOT EXISTS (SELECT 1 FROM catalog_schemata s WHERE s.database_name = o.database_name
+                  AND s.schema_name = o.schema_name)
+"""
+
+PROCEDURE_OVERLOADS_SQL = """
+SELECT database_name, schema_name, object_name, count(*) AS versions, count(DISTINCT ddl) AS distinct_definitions
+FROM catalog_objects WHERE object_type = 'PROCEDURE' GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+DROP_TABLE_STATEMENTS_SQL = """
+SELECT database_name, schema_name, object_name,
+       'DROP TABLE IF EXISTS "' || schema_name || '"."' || object_name || '";' AS statement
+FROM catalog_objects WHERE object_type = 'BASE TABLE'
+"""
+
+NORMALIZE_DDL_TERMINATORS_SQL = f"""
+SELECT database_name, schema_name, object_name, object_type,
+       regexp_replace({_strip("ddl")}, ';+$', '') || ';' || chr(10) AS ddl_text
+FROM catalog_objects WHERE ddl IS NOT NULL
+"""
+
+READ_MANIFESTS_SQL = f"""
+SELECT release_id, CAST(row_number() OVER (PARTITION BY release_id ORDER BY line_no) AS INTEGER) AS position,
+       line_no, path
+FROM ({MANIFEST_LINES_SQL}) WHERE length(path) > 0
+"""
+
+CATEGORIZE_PATHS_SQL = f"""
+SELECT path, {_CATEGORY.format(p="path")} AS category,
+       CAST(CASE {_CATEGORY.format(p="path")} WHEN 'TABLES' THEN 1 WHEN 'VIEWS' THEN 2 WHEN 'PROCEDURES' THEN 3
+            WHEN 'TRIGGERS' THEN 4 END AS INTEGER) AS category_rank
+FROM (SELECT DISTINCT path FROM ({MANIFEST_LINES_SQL}) WHERE length(path) > 0)
+"""
+
+MISSING_SCRIPTS_SQL = f"""
+SELECT release_id, line_no, path, category FROM ({MANIFEST_LINES_SQL})
+WHERE length(path) > 0 AND category IS NOT NULL AND path NOT IN (SELECT path FROM sql_scripts)
+"""
+
+MANIFEST_REPEATED_PATHS_SQL = f"""
+SELECT release_id, path, count(*) AS occurrences, min(line_no) AS first_line, max(line_no) AS last_line
+FROM ({MANIFEST_LINES_SQL}) WHERE length(path) > 0 GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+RELEASE_CATEGORY_SUMMARY_SQL = f"""
+SELECT release_id,
+       count(CASE WHEN length(path) > 0 AND category = 'TABLES' THEN 1 END) AS tables,
+       count(CASE WHEN length(path) > 0 AND category = 'VIEWS' THEN 1 END) AS views,
+       count(CASE WHEN length(path) > 0 AND category = 'PROCEDURES' THEN 1 END) AS procedures,
+       count(CASE WHEN length(path) > 0 AND category = 'TRIGGERS' THEN 1 END) AS triggers,
+       count(CASE WHEN length(path) > 0 AND category IS NULL THEN 1 END) AS uncategorized,
+       count(CASE WHEN length(path) = 0 THEN 1 END) AS blank,
+       count(CASE WHEN length(path) > 0 AND category IS NOT NULL
+                   AND path NOT IN (SELECT path FROM sql_scripts) THEN 1 END) AS missing
+FROM ({MANIFEST_LINES_SQL}) GROUP BY release_id
+"""
+
+SCRIPT_STATEMENTS_SQL = f"""
+SELECT path, CAST(n AS INTEGER) AS statement_no, statement,
+       lower(statement) LIKE 'use%' OR lower(statement) LIKE '%create%' OR lower(statement) LIKE '%insert%' AS flagged
+FROM (
+  SELECT path, generate_subscripts(stmts, 1) AS n, unnest(stmts) AS statement FROM (
+    SELECT path, CASE WHEN lower(body) LIKE '%create or replace procedure%' THEN [body]
+           ELSE list_filter(list_transform(string_split_regex(body, ';{_WS}*\\n'),
+                                           lambda x: {_strip("x")}), lambda x: length(x) > 0) END AS stmts
+    FROM sql_scripts))
+"""
+
+SCRIPT_STATEMENT_STATS_SQL = f"""
+SELECT s.path, lower(s.body) LIKE '%create or replace procedure%' AS whole_block,
+       CAST(count(t.statement_no) AS INTEGER) AS statements,
+       CAST(count(CASE WHEN t.flagged THEN 1 END) AS INTEGER) AS flagged,
+       CAST(length(s.body) AS INTEGER) AS body_chars
+FROM sql_scripts s LEFT JOIN ({SCRIPT_STATEMENTS_SQL}) t USING (path)
+GROUP BY s.path, s.body
+"""
+
+RELEASE_DEPLOY_PLAN_SQL = f"""
+SELECT m.release_id,
+       CAST(row_number() OVER (PARTITION BY m.release_id ORDER BY
+         CASE m.category WHEN 'TABLES' THEN 1 WHEN 'VIEWS' THEN 2 WHEN 'PROCEDURES' THEN 3 ELSE 4 END,
+         m.line_no, s.statement_no) AS INTEGER) AS seq,
+       m.category, m.line_no, m.path, s.statement_no, s.statement, s.flagged
+FROM ({MANIFEST_LINES_SQL}) m JOIN ({SCRIPT_STATEMENTS_SQL}) s USING (path)
+WHERE length(m.path) > 0 AND m.category IS NOT NULL
+"""
