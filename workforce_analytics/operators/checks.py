@@ -97,27 +97,51 @@ def _union(parts: list[DataFrame], columns: list[str], like: DataFrame) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-def _row_check(bad: DataFrame, table: str, check: str) -> DataFrame:
-    return bad.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-        "column_name", F.col("bad_value").cast("string").alias("bad_value"), "row_count",
+def row_violations(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Type, NULL-key and length violations of one table in a single scan:
+    ``(check_name, column_name, bad_value)`` per offending value."""
+    flags = []
+    for spec in contract.columns:
+        source = df.schema[spec.name].dataType
+        if spec.name == contract.primary_key:
+            flags.append((F.col(spec.name).isNull(), "null", spec.name, F.lit(None).cast("string")))
+        if spec.max_length is not None:
+            flags.append((F.length(spec.name) > spec.max_length, "length", spec.name, F.col(spec.name)))
+        checkable = not isinstance(spec.data_type, T.StringType) and (
+            isinstance(source, T.StringType)
+            or not (spec.name == contract.primary_key or spec.name in contract.foreign_keys)
+        )
+        if checkable:
+            bad = type_violation(F.col(spec.name), source, spec.data_type)
+            flags.append((bad, "type", spec.name, F.col(spec.name).cast("string")))
+    found = F.filter(
+        F.array(*[
+            F.when(cond, F.struct(F.lit(check).alias("check_name"), F.lit(col).alias("column_name"),
+                                  value.cast("string").alias("bad_value")))
+            for cond, check, col, value in flags
+        ]),
+        lambda x: x.isNotNull(),
     )
+    return df.select(F.explode(found).alias("_v")).select("_v.*")
 
 
 def hr_constraint_audit(tables: dict[str, DataFrame], contracts: tuple[TableContract, ...] = HR_TABLES) -> DataFrame:
     """Every violation of types, required keys, lengths, primary and foreign
-    keys across the HR tables, one row per (table, check, column, value)."""
+    keys across the HR tables, one row per (table, check, column, value).
+
+    Row-level rules take one scan per table; primary and foreign keys are
+    counted per key value (partial aggregation before the shuffle) before
+    the duplicate filter and the anti-join with the parent keys.
+    """
     parts = []
     for contract in contracts:
         df = tables[contract.name]
         pk = contract.primary_key
-        parts.append(_row_check(type_violations(df, contract), contract.name, "type"))
         parts.append(
-            null_violations(df, contract).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 0)
-            .select(F.lit(contract.name).alias("table_name"), F.lit("null").alias("check_name"),
-                    F.lit(pk).alias("column_name"), F.lit(None).cast("string").alias("bad_value"), "row_count")
+            row_violations(df, contract)
+            .groupBy("check_name", "column_name", "bad_value").agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(contract.name).alias("table_name"), "check_name", "column_name", "bad_value", "row_count")
         )
-        parts.append(_row_check(length_violations(df, contract), contract.name, "length"))
         parts.append(
             duplicate_keys(df, contract).select(
                 F.lit(contract.name).alias("table_name"), F.lit("duplicate_key").alias("check_name"),
