@@ -44,13 +44,17 @@ def _first_submission(key, batches: Iterator[pd.DataFrame], state) -> Iterator[p
         for _ in batches:
             pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    state.update((True,))
+    if len(rows) == 1:
+        yield rows
+        return
     # Least submitted_at, then least hours and least project (NULLs last).
     rows = rows.sort_values(
         ["submitted_at", "hours_worked", "project_id", "employee_id", "work_date"],
         na_position="last", kind="mergesort",
     )
-    state.update((True,))
     yield rows.head(1)
 
 
