@@ -1,0 +1,34 @@
+"""The five typed HR tables as DataFrame functions.
+
+Each takes raw rows and returns exactly the declared columns, in declared
+order and types.  Evaluating the result fails on the first value that does
+not fit its type, a NULL primary key or an over-long string (see
+:func:`workforce_analytics.sources.warehouse.typed_rows`).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from workforce_analytics.contracts import DEPARTMENTS, EMPLOYEES, PROJECTS, SALARY_HISTORY, TIMESHEETS
+from workforce_analytics.sources.warehouse import typed_rows
+
+
+def departments(df: DataFrame) -> DataFrame:
+    return typed_rows(df, DEPARTMENTS)
+
+
+def employees(df: DataFrame) -> DataFrame:
+    return typed_rows(df, EMPLOYEES)
+
+
+def projects(df: DataFrame) -> DataFrame:
+    return typed_rows(df, PROJECTS)
+
+
+def salary_history(df: DataFrame) -> DataFrame:
+    return typed_rows(df, SALARY_HISTORY)
+
+
+def timesheets(df: DataFrame) -> DataFrame:
+    return typed_rows(df, TIMESHEETS)

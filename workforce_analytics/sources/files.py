@@ -30,6 +30,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def rename_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file or folder (atomic on HDFS-like stores); creates the
+    target's parent.  Returns False when the target already exists."""
+    fs, src = _fs_and_path(spark, source)
+    _, dst = _fs_and_path(spark, target)
+    if fs.exists(dst):
+        return False
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process created (recursive)."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if missing)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -2,7 +2,8 @@
 order.
 
 * :func:`start_first_submissions` keeps the first submission of every
-  timesheet id, remembering seen ids in checkpointed state.
+  timesheet id, remembering seen ids (with their least row) in
+  checkpointed state.
 * :func:`start_running_totals` keeps entry counts and hour sums per key
   (project and week, project and day) in checkpointed state and writes each
   micro-batch's updated totals to a table.
@@ -19,43 +20,33 @@ number is bounded by the calendar, not by the stream.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from workforce_analytics.functions.dates import week_start
 from workforce_analytics.operators.latest import TIMESHEET_COLUMNS
 from workforce_analytics.sources.extracts import RAW_SCHEMAS
-from workforce_analytics.sources.files import path_exists
+from workforce_analytics.sources.files import delete_path, path_exists, rename_path
 
 TIMESHEET_SCHEMA: T.StructType = RAW_SCHEMAS["timesheets"]
-_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 _WITH_BATCH_ID = T.StructType(list(TIMESHEET_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 
 
-def _first_submission(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per timesheet id: emit the earliest row the first time the id shows up."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    state.update((True,))
-    if len(rows) == 1:
-        yield rows
-        return
-    # Least submitted_at, then least hours and least project (NULLs last).
-    rows = rows.sort_values(
-        ["submitted_at", "hours_worked", "project_id", "employee_id", "work_date"],
-        na_position="last", kind="mergesort",
-    )
-    yield rows.head(1)
+def first_submission_key() -> F.Column:
+    """Ordering of a timesheet id's rows: least ``submitted_at``, then least
+    hours and least project (NULLs last), then employee and day; the row's
+    own columns ride along so the least key carries the whole row."""
+    return F.struct(
+        F.col("submitted_at"),
+        F.col("hours_worked").isNull(), F.col("hours_worked"),
+        F.col("project_id").isNull(), F.col("project_id"),
+        F.col("employee_id").isNull(), F.col("employee_id"),
+        F.col("work_date").isNull(), F.col("work_date"),
+    ).alias("_key")
 
 
 def start_first_submissions(
@@ -63,27 +54,54 @@ def start_first_submissions(
 ) -> StreamingQuery:
     """Stream each timesheet id's first submission to a Parquet folder.
 
-    Seen ids live in the checkpointed state store; the file sink commits each
-    micro-batch once, so a restart neither loses nor repeats rows.  Rows
-    must arrive in submission order across micro-batches (rows of one
-    ``submitted_at`` in one micro-batch); within a batch the earliest wins.
+    A streaming aggregation keeps, per id, the least row so far and the
+    micro-batch times it was first and last seen, all in the checkpointed
+    state store (JVM rows, no per-key Python).  Each micro-batch appends the
+    ids first seen in it, as ``batch_id=<n>`` folders that are written aside
+    and renamed into place, so a downstream file stream or a reader sees a
+    batch whole or not at all, and a re-run batch adds nothing.  With rows
+    arriving in submission order the first sighting is the earliest row.
     """
-    rows = stream.select(*TIMESHEET_COLUMNS).where(F.col("timesheet_id").isNotNull())
-    firsts = rows.groupBy("timesheet_id").applyInPandasWithState(
-        _first_submission, TIMESHEET_SCHEMA, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    rows = (
+        stream.select(*TIMESHEET_COLUMNS)
+        .where(F.col("timesheet_id").isNotNull())
+        .withColumn("_batch_time", F.current_timestamp())  # fixed per micro-batch, kept on replay
+    )
+    firsts = rows.groupBy("timesheet_id").agg(
+        F.min(F.struct(first_submission_key(), *[F.col(c) for c in TIMESHEET_COLUMNS[1:]])).alias("_first"),
+        F.min("_batch_time").alias("_seen_first"),
+        F.max("_batch_time").alias("_seen_last"),
     )
-    writer = (
-        firsts.writeStream.format("parquet")
-        .option("path", output_path)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = f"{output_path}/batch_id={batch_id}"
+        if path_exists(spark, target):
+            return
+        new = batch.where(F.col("_seen_first") == F.col("_seen_last")).select(
+            "timesheet_id", *[F.col(f"_first.{c}").alias(c) for c in TIMESHEET_COLUMNS[1:]]
+        )
+        staging = f"{output_path}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
+        new.write.parquet(staging)
+        if not rename_path(spark, staging, target):
+            delete_path(spark, staging)
+
+    query = (
+        firsts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(write_batch)
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return query.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_first_submissions(spark: SparkSession, output_path: str) -> DataFrame:
     """The deduplicated rows committed so far."""
-    return spark.read.schema(TIMESHEET_SCHEMA).parquet(output_path).select(*TIMESHEET_COLUMNS)
+    return spark.read.schema(_WITH_BATCH_ID).parquet(output_path).select(*TIMESHEET_COLUMNS)
+
+
+def first_submissions_stream(spark: SparkSession, output_path: str) -> DataFrame:
+    """The committed first submissions as a stream, for downstream jobs."""
+    return spark.readStream.schema(_WITH_BATCH_ID).parquet(output_path).select(*TIMESHEET_COLUMNS)
 
 
 def weekly_project_totals(entries: DataFrame) -> DataFrame:
