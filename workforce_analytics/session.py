@@ -23,9 +23,31 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (seen timesheet ids, running totals) in RocksDB, which
+    # keeps large state off the JVM heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for a job reading about ``input_bytes``.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (never fewer than two per core) and adaptive execution coalesces the
+    small ones and splits skewed ones at run time; scan splits are capped at
+    ``partition_bytes`` so each task's input fits comfortably in memory.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 2),
+    }
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "workforce-analytics",
