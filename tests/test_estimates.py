@@ -194,3 +194,22 @@ def test_catalog_database_diff_brute_force(spark, folder):
     want = {("only_a",) + t for t in triples(a) - triples(b)} | {("only_b",) + t for t in triples(b) - triples(a)}
     got = {tuple(r) for r in releases.catalog_database_diff(spark, data_dir(folder), a, b).collect()}
     assert got == want
+
+
+def test_exact_quantiles_hot_group_against_numpy(spark):
+    import numpy as np
+
+    from workforce_analytics.operators.salary import exact_quantiles
+
+    # Made-up values: one large group with many repeats and a long tail, a
+    # NULL group, a one-value group, and NULL values that are ignored.
+    rng = np.random.default_rng(5)
+    big = [round(float(v), 2) for v in rng.lognormal(11, 0.6, 20_000)] + [50_000.0] * 3_000
+    rows = [(1, v) for v in big] + [(None, float(v)) for v in range(1, 8)] + [(3, 7.0), (3, None)]
+    df = spark.createDataFrame(rows, "g long, v double")
+    got = {r.g: r for r in exact_quantiles(df, "g", "v", {"p25": 0.25, "median": 0.5, "p75": 0.75}).collect()}
+    for g, values in {1: big, None: [float(v) for v in range(1, 8)], 3: [7.0]}.items():
+        arr = np.array(values)
+        assert got[g].n == len(arr)
+        for name, q in {"p25": 0.25, "median": 0.5, "p75": 0.75}.items():
+            assert math.isclose(getattr(got[g], name), float(np.percentile(arr, q * 100)), rel_tol=1e-12)

@@ -63,37 +63,68 @@ def salary_raise_stats_by_department_year(salary_history: DataFrame, employees:
     )
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
-    """Exact quantiles with linear interpolation at position q * (n - 1).
+def exact_quantiles(
+    df: DataFrame, group: str, value: str, quantiles: dict[str, float], buckets: int = 64
+) -> DataFrame:
+    """Exact quantiles with linear interpolation at position q * (n - 1),
+    per group (NULL is a group), NULL values ignored.
 
-    Values are first counted per (group, value), so the ranking window runs
-    over distinct values, spills like any sort, and never holds a group's
-    raw rows in memory.  Returns ``group``, ``n`` and one double column per
+    No task ranks a whole group.  Values are counted per distinct value;
+    approximate per-group boundaries cut each group into about ``buckets``
+    ordered buckets; running counts over the buckets (a few dozen rows per
+    group) locate the bucket holding each wanted position; and only those
+    buckets are ranked.  The boundaries only decide the bucketing, so the
+    answer stays exact.  Returns ``group``, ``n`` and one double column per
     quantile name.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_all = Window.partitionBy(group)
-    w_cum = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        group, value, "_c",
-        F.sum("_c").over(w_all).alias("_n"),
-        F.sum("_c").over(w_cum).alias("_cum"),
-    )
-    first_pos = F.col("_cum") - F.col("_c")
-    aggs = [F.max("_n").alias("n")]
+    gkey = F.concat(F.col(group).isNull().cast("string"), F.lit(":"),
+                    F.coalesce(F.col(group).cast("string"), F.lit("")))
+    rows = df.where(F.col(value).isNotNull()).select(gkey.alias("_g"), group, value)
+    counts = rows.groupBy("_g", value).agg(F.count(F.lit(1)).alias("_c"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = rows.groupBy("_g", group).agg(F.percentile_approx(value, cuts, 10_000).alias("_bounds"))
+    # A value's bucket is the number of boundaries strictly below it, so
+    # buckets are ordered by value.
+    bucketed = counts.join(bounds, "_g").select(
+        "_g", value, "_c", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_b")
+    )
+    per_bucket = bucketed.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+    w_cum = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = per_bucket.select(
+        "_g", "_b", "_bc",
+        F.sum("_bc").over(w_cum).alias("_cum"),
+        F.sum("_bc").over(Window.partitionBy("_g")).alias("_n"),
+    )
+    sizes = per_bucket.select("_g", "_n").distinct()
+    wanted = []
     for name, q in quantiles.items():
         pos = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.max(F.when((first_pos <= lo) & (lo < F.col("_cum")), F.col(value))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when((first_pos <= hi) & (hi < F.col("_cum")), F.col(value))).alias(f"_{name}_hi"))
-        aggs.append(F.max(pos - lo).alias(f"_{name}_frac"))
-    agg = ranked.groupBy(group).agg(*aggs)
-    outs = [group, "n"]
+        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("lo").alias("side"), F.floor(pos).alias("pos")))
+        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("hi").alias("side"), F.ceil(pos).alias("pos")))
+    targets = sizes.select("_g", F.explode(F.array(*wanted)).alias("_t")).select("_g", "_t.*")
+    located = targets.join(per_bucket, "_g").where(
+        (F.col("_cum") - F.col("_bc") <= F.col("pos")) & (F.col("pos") < F.col("_cum"))
+    ).select("_g", "q", "side", "pos", "_b", (F.col("_cum") - F.col("_bc")).alias("_start"))
+    needed = located.select("_g", "_b").distinct()
+    w_val = Window.partitionBy("_g", "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = bucketed.join(needed, ["_g", "_b"], "left_semi").withColumn("_vcum", F.sum("_c").over(w_val))
+    picked = located.join(ranked, ["_g", "_b"]).where(
+        (F.col("_start") + F.col("_vcum") - F.col("_c") <= F.col("pos"))
+        & (F.col("pos") < F.col("_start") + F.col("_vcum"))
+    ).select("_g", "q", "side", F.col(value).cast("double").alias("_v"))
+    aggs = []
     for name in quantiles:
-        lo_v = F.col(f"_{name}_lo").cast("double")
-        hi_v = F.col(f"_{name}_hi").cast("double")
-        outs.append((lo_v + (hi_v - lo_v) * F.col(f"_{name}_frac")).alias(name))
-    return agg.select(*outs)
+        for side in ("lo", "hi"):
+            aggs.append(F.max(F.when((F.col("q") == name) & (F.col("side") == side), F.col("_v"))).alias(f"_{name}_{side}"))
+    values = picked.groupBy("_g").agg(*aggs)
+    out = bounds.select("_g", group).join(sizes, "_g").join(values, "_g")
+    cols = [group, F.col("_n").alias("n")]
+    for name, q in quantiles.items():
+        pos = F.lit(q) * (F.col("_n") - 1)
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        cols.append((lo + (hi - lo) * frac).alias(name))
+    return out.select(*cols)
 
 
 def department_salary_median(salary_history: DataFrame, employees: DataFrame) -> DataFrame:
