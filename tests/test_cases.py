@@ -131,3 +131,19 @@ def test_uppercase_keywords(spark):
     assert out.lower() == text.lower()
     assert _one(spark, uppercase_keywords, out) == out
     assert _one(spark, uppercase_keywords, "it's 'unterminated") == "it's 'unterminated"
+
+
+def test_block_numbering_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from workforce_analytics.operators.sequence import number_rows, prefix_sum
+
+    # Made-up groups: one spanning many blocks, one small, a NULL group.
+    rows = [("a", i * 3, i % 5) for i in range(40)] + [("b", 7, 2), ("b", 1, 4)] + [(None, 2, 1), (None, 9, 1)]
+    df = spark.createDataFrame(rows, "g string, k long, w long")
+    got = number_rows(prefix_sum(df, ["g"], F.col("k"), F.col("w"), "p", block=4), ["g"], F.col("k"), "n", block=4)
+    w = Window.partitionBy("g").orderBy("k")
+    want = df.select("g", "k", "w", (F.sum("w").over(w) - F.col("w")).alias("p"),
+                     F.row_number().over(w).cast("int").alias("n"))
+    assert sorted(map(tuple, got.select("g", "k", "w", "p", "n").collect()), key=str) == sorted(
+        map(tuple, want.collect()), key=str)
