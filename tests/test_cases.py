@@ -147,3 +147,25 @@ def test_block_numbering_matches_row_number(spark):
                      F.row_number().over(w).cast("int").alias("n"))
     assert sorted(map(tuple, got.select("g", "k", "w", "p", "n").collect()), key=str) == sorted(
         map(tuple, want.collect()), key=str)
+
+
+def test_salary_neighbours_across_and_within_days(spark):
+    from pyspark.sql import Window
+
+    from workforce_analytics.operators.asof import salary_rows_in_order
+
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
+    # Made-up history: several rows on one day, NULL salaries, an exact repeat.
+    rows = [(1, 7, d1, None, D("10.00")), (2, 7, d1, D("10.00"), None), (3, 7, d1, None, D("12.00")),
+            (4, 7, d2, D("12.00"), D("15.00")), (4, 7, d2, D("12.00"), D("15.00")), (5, 7, d3, D("1.00"), None),
+            (6, 8, d2, None, D("5.00")), (2, 7, d1, D("9.00"), None)]
+    df = spark.createDataFrame(rows, "entry_id long, employee_id long, change_date date, old_salary decimal(18,2), "
+                                     "new_salary decimal(18,2)")
+    got = salary_rows_in_order(df).select("entry_id", "old_salary", "next_change_date", "previous_new_salary",
+                                          "has_previous")
+    w = Window.partitionBy("employee_id").orderBy("change_date", "entry_id", F.col("new_salary").asc_nulls_first(),
+                                                  F.col("old_salary").asc_nulls_first())
+    want = df.distinct().select(
+        "entry_id", "old_salary", F.lead("change_date").over(w).alias("next_change_date"),
+        F.lag("new_salary").over(w).alias("previous_new_salary"), (F.row_number().over(w) > 1).alias("has_previous"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

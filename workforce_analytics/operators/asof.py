@@ -21,6 +21,68 @@ from workforce_analytics.functions.numeric import round_ratio_half_away
 HOURS_PER_YEAR = 2080
 
 
+def _salary_rows(salary_history: DataFrame) -> DataFrame:
+    """Distinct salary rows with an employee and a change date."""
+    return salary_history.where(
+        F.col("employee_id").isNotNull() & F.col("change_date").isNotNull()
+    ).select("entry_id", "employee_id", "change_date", "old_salary", "new_salary").distinct()
+
+
+def _tie_order() -> list:
+    """Order of an employee's rows within one change date."""
+    return [F.col("entry_id").asc(), F.col("new_salary").asc_nulls_first(), F.col("old_salary").asc_nulls_first()]
+
+
+def salary_days(rows: DataFrame) -> DataFrame:
+    """Per (employee, change date): the next and previous change dates and
+    the new salary of the day's last row (by entry id, new salary NULLs
+    first, old salary NULLs first).
+
+    The window runs over distinct change dates per employee, so its size is
+    bounded by the calendar, not by how many rows an employee has.
+    """
+    days = rows.groupBy("employee_id", "change_date").agg(
+        F.max(F.struct("entry_id", "new_salary", "old_salary")).alias("_last")
+    )
+    w = Window.partitionBy("employee_id").orderBy("change_date")
+    return days.select(
+        "employee_id", "change_date",
+        F.lead("change_date").over(w).alias("next_date"),
+        F.lag("change_date").over(w).alias("prev_date"),
+        F.col("_last.new_salary").alias("day_last_new_salary"),
+        F.lag(F.col("_last.new_salary")).over(w).alias("prev_day_last_new_salary"),
+    )
+
+
+def salary_rows_in_order(salary_history: DataFrame) -> DataFrame:
+    """Each distinct salary row with its neighbours in the employee's history
+    (ordered by change date, entry id, new salary NULLs first, old salary
+    NULLs first): ``next_change_date``, ``previous_new_salary`` and
+    ``has_previous``.
+
+    Neighbours inside one change date come from a window over that date's
+    rows; across dates from :func:`salary_days`.  No window ever holds all
+    of one employee's rows.
+    """
+    rows = _salary_rows(salary_history)
+    w_day = Window.partitionBy("employee_id", "change_date").orderBy(*_tie_order())
+    in_day = rows.select(
+        "*",
+        F.lead(F.lit(1)).over(w_day).isNotNull().alias("_has_next_in_day"),
+        F.lag(F.lit(1)).over(w_day).isNotNull().alias("_has_prev_in_day"),
+        F.lag("new_salary").over(w_day).alias("_prev_in_day"),
+    )
+    joined = in_day.join(salary_days(rows), ["employee_id", "change_date"], "inner")
+    return joined.select(
+        "employee_id", "entry_id", "change_date", "old_salary", "new_salary",
+        F.when(F.col("_has_next_in_day"), F.col("change_date")).otherwise(F.col("next_date")).alias(
+            "next_change_date"),
+        F.when(F.col("_has_prev_in_day"), F.col("_prev_in_day")).otherwise(
+            F.col("prev_day_last_new_salary")).alias("previous_new_salary"),
+        (F.col("_has_prev_in_day") | F.col("prev_date").isNotNull()).alias("has_previous"),
+    )
+
+
 def salary_intervals(salary_history: DataFrame) -> DataFrame:
     """Validity intervals of each employee's salary.
 
@@ -31,19 +93,9 @@ def salary_intervals(salary_history: DataFrame) -> DataFrame:
 
     Columns: employee_id, entry_id, new_salary, valid_from, valid_to.
     """
-    rows = salary_history.where(
-        F.col("employee_id").isNotNull() & F.col("change_date").isNotNull()
-    ).distinct()
-    w = Window.partitionBy("employee_id").orderBy(
-        F.col("change_date").asc(), F.col("entry_id").asc(), F.col("new_salary").asc_nulls_first(),
-        F.col("old_salary").asc_nulls_first(),
-    )
-    return rows.select(
-        "employee_id",
-        "entry_id",
-        "new_salary",
-        F.col("change_date").alias("valid_from"),
-        F.lead("change_date").over(w).alias("valid_to"),
+    return salary_rows_in_order(salary_history).select(
+        "employee_id", "entry_id", "new_salary",
+        F.col("change_date").alias("valid_from"), F.col("next_change_date").alias("valid_to"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.dates import month_end_from_index, month_index, month_index_of
-from workforce_analytics.operators.asof import salary_intervals
+from workforce_analytics.operators.asof import salary_intervals, salary_rows_in_order
 from workforce_analytics.operators.latest import (
     earliest_join_dates,
     employee_departments,
@@ -17,33 +17,16 @@ from workforce_analytics.operators.latest import (
 )
 
 
-def _history_order() -> list[Column]:
-    return [
-        F.col("change_date").asc(),
-        F.col("entry_id").asc(),
-        F.col("new_salary").asc_nulls_first(),
-        F.col("old_salary").asc_nulls_first(),
-    ]
-
-
 def salary_chain_breaks(salary_history: DataFrame) -> DataFrame:
     """Changes whose old salary differs from the previous new salary.
 
     Exact repeats count once; each employee's first row has no previous
     row.  NULL equals NULL and differs from any value.
     """
-    rows = salary_history.where(
-        F.col("employee_id").isNotNull() & F.col("change_date").isNotNull()
-    ).distinct()
-    w = Window.partitionBy("employee_id").orderBy(*_history_order())
-    with_prev = rows.select(
-        "employee_id", "entry_id", "change_date", "old_salary",
-        F.lag("new_salary").over(w).alias("previous_new_salary"),
-        F.row_number().over(w).alias("_rn"),
-    )
-    return with_prev.where(
-        (F.col("_rn") > 1) & ~F.col("old_salary").eqNullSafe(F.col("previous_new_salary"))
-    ).drop("_rn")
+    rows = salary_rows_in_order(salary_history)
+    return rows.where(
+        F.col("has_previous") & ~F.col("old_salary").eqNullSafe(F.col("previous_new_salary"))
+    ).select("employee_id", "entry_id", "change_date", "old_salary", "previous_new_salary")
 
 
 def salary_raise_stats_by_department_year(salary_history: DataFrame, employees: DataFrame) -> DataFrame:
