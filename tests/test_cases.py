@@ -169,3 +169,21 @@ def test_salary_neighbours_across_and_within_days(spark):
         "entry_id", "old_salary", F.lead("change_date").over(w).alias("next_change_date"),
         F.lag("new_salary").over(w).alias("previous_new_salary"), (F.row_number().over(w) > 1).alias("has_previous"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_ordered_neighbours_match_plain_window(spark):
+    from pyspark.sql import Window
+
+    from workforce_analytics.operators.sequence import ordered_neighbours
+
+    t = dt.datetime
+    # Made-up versions: several on one day, NULL departments, one lone key.
+    rows = [(1, t(2024, 1, 1, 9), 10), (1, t(2024, 1, 1, 9), None), (1, t(2024, 1, 1, 17), 11),
+            (1, t(2024, 1, 3, 8), 11), (1, t(2024, 2, 1, 8), None), (2, t(2024, 1, 2, 8), 5)]
+    df = spark.createDataFrame(rows, "k long, ts timestamp, d long")
+    got = ordered_neighbours(df, "k", F.to_date("ts"), ["ts", "d"], ["ts", "d"])
+    w = Window.partitionBy("k").orderBy("ts", F.col("d").asc_nulls_first())
+    want = df.select("k", "ts", "d", F.lag("ts").over(w), F.lag("d").over(w), F.lead("ts").over(w),
+                     F.lead("d").over(w), F.lag(F.lit(1)).over(w).isNotNull(), F.lead(F.lit(1)).over(w).isNotNull())
+    cols = ["k", "ts", "d", "prev_ts", "prev_d", "next_ts", "next_d", "has_prev", "has_next"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

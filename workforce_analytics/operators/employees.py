@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce_analytics.functions.dates import month_end_from_index, month_index, month_index_of
+from workforce_analytics.functions.dates import month_end_from_index, month_index, month_index_of, utc_date
 from workforce_analytics.functions.text import normalized_name
 from workforce_analytics.operators.latest import EMPLOYEE_COLUMNS, current_employees
+from workforce_analytics.operators.sequence import ordered_neighbours
 
 
 def merge_employee_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -25,33 +26,38 @@ def merge_employee_versions(current: DataFrame | None, batch: DataFrame) -> Data
     return current_employees(rows)
 
 
+def _version_neighbours(employees: DataFrame) -> DataFrame:
+    """Distinct (employee, updated_at, department) versions with their
+    neighbours in updated_at order (department NULLs first on ties)."""
+    rows = employees.select("employee_id", "updated_at", "department_id").distinct()
+    return ordered_neighbours(
+        rows, "employee_id", utc_date(F.col("updated_at")), ["updated_at", "department_id"],
+        ["updated_at", "department_id"],
+    )
+
+
 def employee_department_history(employees: DataFrame) -> DataFrame:
     """Department validity intervals per employee, the last one current."""
-    rows = employees.select("employee_id", "updated_at", "department_id").distinct()
-    w = Window.partitionBy("employee_id").orderBy(F.col("updated_at").asc(), F.col("department_id").asc_nulls_first())
-    nxt = F.lead("updated_at").over(w)
+    rows = _version_neighbours(employees)
     return rows.select(
         "employee_id", "department_id",
         F.col("updated_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        F.col("next_updated_at").alias("valid_to"),
+        (~F.col("has_next")).alias("is_current"),
     )
 
 
 def employee_transfer_events(employees: DataFrame) -> DataFrame:
     """Consecutive versions whose department differs (NULL-aware)."""
-    rows = employees.select("employee_id", "updated_at", "department_id").distinct()
-    w = Window.partitionBy("employee_id").orderBy(F.col("updated_at").asc(), F.col("department_id").asc_nulls_first())
-    paired = rows.select(
+    rows = _version_neighbours(employees)
+    return rows.where(
+        F.col("has_prev") & ~F.col("prev_department_id").eqNullSafe(F.col("department_id"))
+    ).select(
         "employee_id",
-        F.lag("department_id").over(w).alias("from_department_id"),
+        F.col("prev_department_id").alias("from_department_id"),
         F.col("department_id").alias("to_department_id"),
         F.col("updated_at").alias("changed_at"),
-        F.row_number().over(w).alias("_rn"),
     )
-    return paired.where(
-        (F.col("_rn") > 1) & ~F.col("from_department_id").eqNullSafe(F.col("to_department_id"))
-    ).drop("_rn")
 
 
 def department_headcount_monthly(
