@@ -63,34 +63,37 @@ def exact_quantiles(
     gkey = F.concat(F.col(group).isNull().cast("string"), F.lit(":"),
                     F.coalesce(F.col(group).cast("string"), F.lit("")))
     rows = df.where(F.col(value).isNotNull()).select(gkey.alias("_g"), group, value)
-    counts = rows.groupBy("_g", value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = rows.groupBy("_g", group, value).agg(F.count(F.lit(1)).alias("_c"))
     cuts = [i / buckets for i in range(1, buckets)]
-    bounds = rows.groupBy("_g", group).agg(F.percentile_approx(value, cuts, 10_000).alias("_bounds"))
+    # Rough boundaries over the distinct values are enough: they only
+    # balance the buckets that get ranked.
+    bounds = counts.groupBy("_g").agg(F.percentile_approx(value, cuts, 4 * buckets).alias("_bounds"))
     # A value's bucket is the number of boundaries strictly below it, so
     # buckets are ordered by value.
     bucketed = counts.join(bounds, "_g").select(
-        "_g", value, "_c", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_b")
+        "_g", group, value, "_c", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_b")
     )
-    per_bucket = bucketed.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+    per_bucket = bucketed.groupBy("_g", group, "_b").agg(F.sum("_c").alias("_bc"))
     w_cum = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.select(
-        "_g", "_b", "_bc",
+        "_g", group, "_b", "_bc",
         F.sum("_bc").over(w_cum).alias("_cum"),
         F.sum("_bc").over(Window.partitionBy("_g")).alias("_n"),
     )
-    sizes = per_bucket.select("_g", "_n").distinct()
+    sizes = per_bucket.select("_g", group, "_n").distinct()
     wanted = []
     for name, q in quantiles.items():
         pos = F.lit(q) * (F.col("_n") - 1)
         wanted.append(F.struct(F.lit(name).alias("q"), F.lit("lo").alias("side"), F.floor(pos).alias("pos")))
         wanted.append(F.struct(F.lit(name).alias("q"), F.lit("hi").alias("side"), F.ceil(pos).alias("pos")))
     targets = sizes.select("_g", F.explode(F.array(*wanted)).alias("_t")).select("_g", "_t.*")
-    located = targets.join(per_bucket, "_g").where(
+    located = targets.drop(group).join(per_bucket.drop(group), "_g").where(
         (F.col("_cum") - F.col("_bc") <= F.col("pos")) & (F.col("pos") < F.col("_cum"))
     ).select("_g", "q", "side", "pos", "_b", (F.col("_cum") - F.col("_bc")).alias("_start"))
     needed = located.select("_g", "_b").distinct()
     w_val = Window.partitionBy("_g", "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.join(needed, ["_g", "_b"], "left_semi").withColumn("_vcum", F.sum("_c").over(w_val))
+    ranked = bucketed.drop(group).join(needed, ["_g", "_b"], "left_semi").withColumn(
+        "_vcum", F.sum("_c").over(w_val))
     picked = located.join(ranked, ["_g", "_b"]).where(
         (F.col("_start") + F.col("_vcum") - F.col("_c") <= F.col("pos"))
         & (F.col("pos") < F.col("_start") + F.col("_vcum"))
@@ -100,7 +103,7 @@ def exact_quantiles(
         for side in ("lo", "hi"):
             aggs.append(F.max(F.when((F.col("q") == name) & (F.col("side") == side), F.col("_v"))).alias(f"_{name}_{side}"))
     values = picked.groupBy("_g").agg(*aggs)
-    out = bounds.select("_g", group).join(sizes, "_g").join(values, "_g")
+    out = sizes.join(values, "_g")
     cols = [group, F.col("_n").alias("n")]
     for name, q in quantiles.items():
         pos = F.lit(q) * (F.col("_n") - 1)
