@@ -122,3 +122,17 @@ def test_ddl_archive_files(spark):
         assert r.path.split("/")[2] in ("Tables", "Views", "Procedures")
     assert {os.path.basename(p) for p in os.listdir(os.path.join(out, "table")) if "=" in p} <= {
         f"database_name={r.database_name}" for r in table} | {"_SUCCESS"}
+
+
+def test_upsert_skips_a_half_written_snapshot(spark):
+    table = tempfile.mkdtemp(prefix="emp-")
+    emp = read_extract(spark, data_dir("odd"), "employees")
+    warehouse.upsert_current_employees(spark, emp.where(F.year("updated_at") < 2024), table)
+    # A folder as a failed run would leave it: files but no _SUCCESS marker.
+    os.makedirs(os.path.join(table, "v000002"))
+    with open(os.path.join(table, "v000002", "part-0.parquet"), "wb") as f:
+        f.write(b"not parquet")
+    merged = warehouse.upsert_current_employees(spark, emp.where(F.year("updated_at") >= 2024), table)
+    whole = warehouse.employee_change_upsert(spark, data_dir("odd"), tempfile.mkdtemp(prefix="emp-"))
+    assert merged.exceptAll(whole).isEmpty() and whole.exceptAll(merged).isEmpty()
+    assert os.path.exists(os.path.join(table, "v000003", "_SUCCESS"))

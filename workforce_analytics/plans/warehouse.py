@@ -65,10 +65,12 @@ def upsert_current_employees(spark: SparkSession, batch: DataFrame, table_path:
     """
     current = read_current_employees(spark, table_path)
     merged = merge_employee_versions(current, batch)
-    versions = _snapshots(spark, table_path)
-    next_version = int(versions[-1][1:]) + 1 if versions else 1
-    target = f"{table_path}/v{next_version:06d}"
-    merged.repartition("employee_id").write.mode("errorifexists").parquet(target)
+    # Number past every snapshot folder, complete or not: a folder left
+    # half-written by a failed run is skipped, never reused.
+    taken = [int(name[1:]) for name in list_subfolders(spark, table_path)
+             if name.startswith("v") and name[1:].isdigit()]
+    target = f"{table_path}/v{max(taken, default=0) + 1:06d}"
+    merged.write.mode("errorifexists").parquet(target)
     return read_current_employees(spark, table_path)
 
 
