@@ -22,10 +22,13 @@ HOURS_PER_YEAR = 2080
 
 
 def _salary_rows(salary_history: DataFrame) -> DataFrame:
-    """Distinct salary rows with an employee and a change date."""
-    return salary_history.where(
+    """Distinct salary rows with an employee and a change date, hash
+    partitioned by (employee, change date): the dedup, the per-day window
+    and the per-day summary below all reuse that one shuffle."""
+    rows = salary_history.where(
         F.col("employee_id").isNotNull() & F.col("change_date").isNotNull()
-    ).select("entry_id", "employee_id", "change_date", "old_salary", "new_salary").distinct()
+    ).select("entry_id", "employee_id", "change_date", "old_salary", "new_salary")
+    return rows.repartition("employee_id", "change_date").dropDuplicates()
 
 
 def _tie_order() -> list:
@@ -72,7 +75,7 @@ def salary_rows_in_order(salary_history: DataFrame) -> DataFrame:
         F.lag(F.lit(1)).over(w_day).isNotNull().alias("_has_prev_in_day"),
         F.lag("new_salary").over(w_day).alias("_prev_in_day"),
     )
-    joined = in_day.join(salary_days(rows), ["employee_id", "change_date"], "inner")
+    joined = in_day.join(salary_days(in_day), ["employee_id", "change_date"], "inner")
     return joined.select(
         "employee_id", "entry_id", "change_date", "old_salary", "new_salary",
         F.when(F.col("_has_next_in_day"), F.col("change_date")).otherwise(F.col("next_date")).alias(
