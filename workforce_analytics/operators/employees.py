@@ -29,10 +29,10 @@ def merge_employee_versions(current: DataFrame | None, batch: DataFrame) -> Data
 def _version_neighbours(employees: DataFrame) -> DataFrame:
     """Distinct (employee, updated_at, department) versions with their
     neighbours in updated_at order (department NULLs first on ties)."""
-    rows = employees.select("employee_id", "updated_at", "department_id").distinct()
+    rows = employees.select("employee_id", "updated_at", "department_id")
     return ordered_neighbours(
         rows, "employee_id", utc_date(F.col("updated_at")), ["updated_at", "department_id"],
-        ["updated_at", "department_id"],
+        ["updated_at", "department_id"], distinct=True,
     )
 
 

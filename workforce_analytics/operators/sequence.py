@@ -44,7 +44,8 @@ def number_rows(df: DataFrame, group: list[str], order: Column, out: str = "row_
     return numbered.withColumn(out, (F.col("_p") + 1).cast("int")).drop("_p")
 
 
-def ordered_neighbours(df: DataFrame, key: str, day: Column, order: list[str], carry: list[str]) -> DataFrame:
+def ordered_neighbours(df: DataFrame, key: str, day: Column, order: list[str], carry: list[str],
+                       distinct: bool = False) -> DataFrame:
     """Previous and next rows of each row within its ``key`` group.
 
     Rows are ordered by ``order`` (column names, ascending, NULLs first, all
@@ -55,9 +56,13 @@ def ordered_neighbours(df: DataFrame, key: str, day: Column, order: list[str], c
     first order column) come from a window over that day's rows; across days
     from a window over the group's distinct days, carrying each day's first
     and last row.  So no window holds a whole group, only one day of it or
-    one row per day.
+    one row per day.  With ``distinct``, exact repeats count once.  One
+    shuffle by (key, day) serves the dedup, the in-day window and the day
+    summaries.
     """
-    rows = df.withColumn("_day", day)
+    rows = df.withColumn("_day", day).repartition(key, "_day")
+    if distinct:
+        rows = rows.dropDuplicates()
     w_in = Window.partitionBy(key, "_day").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     inside = rows.select(
         "*",
@@ -67,7 +72,7 @@ def ordered_neighbours(df: DataFrame, key: str, day: Column, order: list[str], c
         *[F.lead(c).over(w_in).alias(f"_ni_{c}") for c in carry],
     )
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c_{c}") for c in carry])
-    days = rows.groupBy(key, "_day").agg(F.min(packed).alias("_first"), F.max(packed).alias("_last"))
+    days = inside.groupBy(key, "_day").agg(F.min(packed).alias("_first"), F.max(packed).alias("_last"))
     w_days = Window.partitionBy(key).orderBy("_day")
     days = days.select(
         F.col(key).alias("_k"), F.col("_day").alias("_d"),
