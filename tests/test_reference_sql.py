@@ -44,6 +44,7 @@ CASES = {
     "employee_transfer_events": (hr.employee_transfer_events, hr.EMPLOYEE_TRANSFER_EVENTS_SQL),
     "department_headcount_monthly": (hr.department_headcount_monthly, hr.DEPARTMENT_HEADCOUNT_MONTHLY_SQL),
     "hr_constraint_audit": (hr.hr_constraint_audit, hr.HR_CONSTRAINT_AUDIT_SQL),
+    "data_quality_scorecard": (hr.data_quality_scorecard, hr.DATA_QUALITY_SCORECARD_SQL),
     "current_employee_versions": (hr.current_employee_versions, hr.CURRENT_EMPLOYEES_SQL),
     "list_procedures": (releases.list_procedures, releases.LIST_PROCEDURES_SQL),
     "object_inventory": (releases.object_inventory, releases.OBJECT_INVENTORY_SQL),

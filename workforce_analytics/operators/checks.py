@@ -159,25 +159,23 @@ def hr_constraint_audit(tables: dict[str, DataFrame], contracts: tuple[TableCont
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Row, NULL and exact distinct counts for every column of one table,
-    computed in a single aggregation over the table."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("non_null"), F.col(f"_d{i}").alias("distinct_values"))
-        for i, c in enumerate(df.columns)
+    """Row, NULL and exact distinct counts for every column of one table.
+
+    One narrow aggregation per column: each scan reads only its column and
+    each shuffle carries only that column's distinct values (merged
+    partially first), instead of one aggregation that copies every row once
+    per column before shuffling.
+    """
+    parts = [
+        df.select(c).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            (F.count(F.lit(1)) - F.count(c)).alias("nulls"),
+            F.countDistinct(c).alias("distinct_values"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                 "row_count", "nulls", "distinct_values")
+        for c in df.columns
     ]
-    long = wide.select("_rows", F.explode(F.array(*entries)).alias("_c"))
-    return long.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("_c.column_name").alias("column_name"),
-        F.col("_rows").alias("row_count"),
-        (F.col("_rows") - F.col("_c.non_null")).alias("nulls"),
-        F.col("_c.distinct_values").alias("distinct_values"),
-    )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def data_quality_scorecard(tables: dict[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from workforce_analytics.operators import checks, costs, employees as emp, reports, salary, timesheets as ts
 from workforce_analytics.operators.asof import salary_intervals
 from workforce_analytics.operators.latest import current_employees, effective_timesheets, present_salaries
-from workforce_analytics.sources.extracts import Extracts
+from workforce_analytics.sources.extracts import RAW_SCHEMAS, Extracts
 
 HR_TABLE_NAMES = ["departments", "employees", "projects", "salary_history", "timesheets"]
 
@@ -572,3 +572,11 @@ FROM bad GROUP BY ALL
 UNION ALL
 SELECT t, 'duplicate_key', col, v, n FROM dups
 """
+
+# One SELECT per column of the five extracts, in declared order.
+DATA_QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count, "
+    f"count(*) - count({field.name}) AS nulls, count(DISTINCT {field.name}) AS distinct_values FROM {table}"
+    for table in HR_TABLE_NAMES
+    for field in RAW_SCHEMAS[table].fields
+)
