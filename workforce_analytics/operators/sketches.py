@@ -93,13 +93,17 @@ def stratified_sample(
     bound = F.least(F.lit(1.0), (k + F.sqrt(k) * 6 + 30) / F.col("_n"))
     sizes = sizes.select("_s", k.alias("_k"), bound.alias("_bound"))
 
-    def pick(rows: DataFrame) -> DataFrame:
+    def cut_offs(rows: DataFrame) -> DataFrame:
+        """Per stratum: the bucket holding the k-th smallest key and how many
+        rows of it to take.  A stratum with fewer than k rows here has none."""
         per_bucket = rows.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_bn"))
         w = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         cum = per_bucket.withColumn("_cum", F.sum("_bn").over(w)).join(sizes, "_s", "inner")
-        cut = cum.where((F.col("_cum") - F.col("_bn") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
+        return cum.where((F.col("_cum") - F.col("_bn") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
             "_s", F.col("_b").alias("_cut_b"), (F.col("_k") - (F.col("_cum") - F.col("_bn"))).alias("_need")
         )
+
+    def take(rows: DataFrame, cut: DataFrame) -> DataFrame:
         tagged = rows.join(cut, "_s", "inner").where(F.col("_b") <= F.col("_cut_b"))
         below = tagged.where(F.col("_b") < F.col("_cut_b"))
         edge = tagged.where(F.col("_b") == F.col("_cut_b"))
@@ -108,16 +112,12 @@ def stratified_sample(
         return below.unionByName(edge).select(*columns)
 
     with_bound = keyed.join(sizes, "_s", "inner")
-    candidates = with_bound.where(F.col("_u") < F.col("_bound"))
-    short = (
-        candidates.groupBy("_s").agg(F.count(F.lit(1)).alias("_c"))
-        .join(sizes, "_s", "right")
-        .where(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k"))
-        .select("_s")
-    )
-    fast = pick(candidates.join(short, "_s", "left_anti").drop("_k", "_bound"))
-    slow = pick(with_bound.join(short, "_s", "left_semi").drop("_k", "_bound"))
-    return fast.unionByName(slow)
+    candidates = with_bound.where(F.col("_u") < F.col("_bound")).drop("_k", "_bound")
+    fast_cut = cut_offs(candidates)
+    # Strata whose candidates fell short of k are redone from all their rows.
+    short = sizes.select("_s").join(fast_cut, "_s", "left_anti")
+    everything = with_bound.join(short, "_s", "left_semi").drop("_k", "_bound")
+    return take(candidates, fast_cut).unionByName(take(everything, cut_offs(everything)))
 
 
 def timesheet_stratified_sample(timesheets: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
