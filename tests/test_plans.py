@@ -34,6 +34,14 @@ def test_plan_is_jvm_only_and_has_no_cartesian_product(spark, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+def test_windows_without_partition_are_bounded(spark):
+    # The only window without a partition key ranks the distinct totals at
+    # or above the top-k cut-off: at most k rows.
+    for name in sorted(JOBS):
+        plan = _plan(JOBS[name](spark, data_dir("sf0.001")))
+        assert "Window [" not in plan or "SinglePartition" not in plan, name
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = _plan(hr.daily_overbooking(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(timesheet_id)]" in plan

@@ -136,3 +136,19 @@ def test_upsert_skips_a_half_written_snapshot(spark):
     whole = warehouse.employee_change_upsert(spark, data_dir("odd"), tempfile.mkdtemp(prefix="emp-"))
     assert merged.exceptAll(whole).isEmpty() and whole.exceptAll(merged).isEmpty()
     assert os.path.exists(os.path.join(table, "v000003", "_SUCCESS"))
+
+
+def test_append_keeps_rows_when_a_batch_fails(spark):
+    schema = _schema(spark)
+    first = spark.createDataFrame([(1, "Eng")], "department_id long, department_name string")
+    more = spark.createDataFrame([(2, "Ops")], "department_id long, department_name string")
+    bad = spark.createDataFrame([(None, "Ops")], "department_id long, department_name string")
+    wh.replace_table(spark, schema, DEPARTMENTS, first)
+    wh.append_rows(more, schema, DEPARTMENTS)
+    try:
+        wh.append_rows(bad, schema, DEPARTMENTS)
+        raise AssertionError("a NULL key was appended")
+    except Exception as exc:
+        assert "NULL primary key" in str(exc)
+    rows = sorted(tuple(r) for r in wh.scan_table(spark, schema, "departments").collect())
+    assert rows == [(Decimal(1), "Eng"), (Decimal(2), "Ops")]

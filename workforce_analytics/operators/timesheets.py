@@ -202,7 +202,8 @@ def top_projects_by_hours(effective: DataFrame, projects: DataFrame, k: int = 10
 
     The cut-off is the ``k``-th largest total, found with a distributed
     top-k (each task keeps its best ``k``); projects at or above it are kept
-    and ranked, so the ranking window only ever sees about ``k`` rows.
+    and ranked through their distinct totals, so the ranking window never
+    sees more than ``k`` rows.
     """
     totals = (
         effective.where(F.col("project_id").isNotNull() & F.col("hours_worked").isNotNull())
@@ -211,6 +212,11 @@ def top_projects_by_hours(effective: DataFrame, projects: DataFrame, k: int = 10
     )
     cutoff = totals.orderBy(F.col("hours").desc()).limit(k).agg(F.min("hours")).scalar()
     kept = totals.where(F.col("hours") >= cutoff)
-    ranked = kept.withColumn("rank", F.rank().over(Window.orderBy(F.col("hours").desc())).cast("int"))
+    # At most k distinct totals reach the cut-off, however many projects
+    # tie, so ranking the distinct totals is a window over k rows.
+    levels = kept.groupBy("hours").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(F.col("hours").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = levels.select("hours", (F.sum("_n").over(w) - F.col("_n") + 1).cast("int").alias("rank"))
+    ranked = kept.join(levels, "hours", "inner")
     names = projects.groupBy("project_id").agg(F.min("project_name").alias("project_name"))
     return ranked.join(names, "project_id", "left").select("rank", "project_id", "project_name", "hours")
