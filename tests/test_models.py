@@ -104,3 +104,22 @@ def test_object_references_on_made_up_scripts(spark):
         ("a.sql", "read", "DIM.D"), ("b.sql", "create", "V1"), ("b.sql", "read", "ORDERS"),
         ("b.sql", "write", "OLD.T"), ("b.sql", "drop", "TMP"), ("b.sql", "write", "U"),
     }
+
+
+def test_release_dependency_violations_on_made_up_release(spark):
+    # Made-up release: the view is listed before the table it reads, and a
+    # procedure inserts into a table created by a later line.
+    manifests = spark.createDataFrame([
+        ("r1", 1, "db/Views/v.sql"), ("r1", 2, "db/Tables/t.sql"), ("r1", 3, "db/Tables/u.sql"),
+        ("r2", 1, "db/Tables/t.sql"), ("r2", 2, "db/Views/v.sql"),
+    ], "release_id string, line_no long, line string")
+    scripts_df = spark.createDataFrame([
+        ("db/Views/v.sql", "create or replace view v as select * from t;\n"),
+        ("db/Tables/t.sql", "create table t (k int);\ninsert into u select k from t;\n"),
+        ("db/Tables/u.sql", "create table u (k int);\n"),
+    ], "path string, body string")
+    got = {tuple(r) for r in scripts.release_dependency_violations(manifests, scripts_df).collect()}
+    # r1 runs t.sql (tables) before v.sql (views): categories come first, so
+    # only the insert into u precedes u's create.  r2 is in order too, but
+    # u is never created there, so it is not reported.
+    assert got == {("r1", "U", 2, "db/Tables/t.sql", "write", 3, "db/Tables/u.sql")}

@@ -111,6 +111,11 @@ def script_object_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return scripts.script_object_references(_x(spark, data_dir).sql_scripts)
 
 
+def release_dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = _x(spark, data_dir)
+    return scripts.release_dependency_violations(x.release_manifests, x.sql_scripts)
+
+
 # Reference SQL (DuckDB dialect, over the raw extracts registered as views
 # under their table names) stating what several jobs above return.  Tests
 # compare each job with its statement.
