@@ -9,9 +9,11 @@ graph, expressed as joins and grouped minimums:
    long chains each round.
 
 Rounds repeat until no label changes (at most the graph's diameter, and far
-fewer with pointer jumping).  Each round's labels are checkpointed to the
-shared checkpoint folder, so the plan never grows with the number of rounds
-and a lost executor costs one round, not the whole job.  A project shared
+fewer with pointer jumping); since labels only decrease, an unchanged sum
+of labels means an unchanged labelling.  Each round's labels are
+checkpointed to the shared checkpoint folder, so the plan never grows with
+the number of rounds and a lost executor costs one round, not the whole
+job.  A project shared
 by a third of all employees is one group in a partially aggregated minimum,
 never a list of pairs.
 """
@@ -39,6 +41,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str, group: s
     checkpoint_root(spark)
     edges = edges.select(node, group).distinct().checkpoint()
     labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    # Labels only ever decrease, so a round changed something exactly when
+    # the sum of labels dropped; one aggregation over the checkpointed
+    # labels answers that, with no join of old and new labels.
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     while True:
         group_label = edges.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
         via_groups = edges.join(group_label, group).groupBy(node).agg(F.min("glabel").alias("nlabel"))
@@ -46,16 +52,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str, group: s
             node, F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
         )
         parent = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("plabel"))
-        jumped = stepped.join(parent, stepped["label"] == parent["_parent"], "left").select(
+        labels = stepped.join(parent, stepped["label"] == parent["_parent"], "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), node)
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
             return labels.withColumnRenamed("label", "component_id")
+        total = new_total
 
 
 def collaboration_components(effective: DataFrame, excluded: list[int] | None = None) -> DataFrame:
