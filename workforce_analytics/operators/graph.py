@@ -13,9 +13,8 @@ fewer with pointer jumping); since labels only decrease, an unchanged sum
 of labels means an unchanged labelling.  Each round's labels are
 checkpointed to the shared checkpoint folder, so the plan never grows with
 the number of rounds and a lost executor costs one round, not the whole
-job.  A project shared
-by a third of all employees is one group in a partially aggregated minimum,
-never a list of pairs.
+job.  A project shared by a third of all employees is one group in a
+partially aggregated minimum, never a list of pairs.
 """
 
 from __future__ import annotations
