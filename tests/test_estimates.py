@@ -4,6 +4,7 @@ Unicode-normalizing jobs against plain Python."""
 from __future__ import annotations
 
 import math
+import os
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -213,3 +214,25 @@ def test_exact_quantiles_hot_group_against_numpy(spark):
         assert got[g].n == len(arr)
         for name, q in {"p25": 0.25, "median": 0.5, "p75": 0.75}.items():
             assert math.isclose(getattr(got[g], name), float(np.percentile(arr, q * 100)), rel_tol=1e-12)
+
+
+def test_sample_does_not_depend_on_split_size(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    # A copy of the timesheets with many row groups, so that the split size
+    # changes how rows are cut into tasks.
+    table = pq.read_table(os.path.join(data_dir("sf0.01"), "timesheets.parquet"))
+    pq.write_table(table, tmp_path / "timesheets.parquet", row_group_size=2000)
+    folder = str(tmp_path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 30))
+        first = sampling.timesheet_stratified_sample(spark, folder, seed=11)
+        assert first.rdd.getNumPartitions() >= 1
+        first = first.collect()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(32 * 1024))
+        assert read_extract(spark, folder, "timesheets").rdd.getNumPartitions() > 1
+        second = sampling.timesheet_stratified_sample(spark, folder, seed=11).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)

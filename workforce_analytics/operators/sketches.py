@@ -56,7 +56,8 @@ _SAMPLE_BUCKETS = 1 << 20
 
 
 def stratified_sample(
-    df: DataFrame, stratum: str, fraction: float = 0.01, seed: int = 42, columns: list[str] | None = None
+    df: DataFrame, stratum: str, fraction: float = 0.01, seed: int = 42, columns: list[str] | None = None,
+    position: list[str] | None = None,
 ) -> DataFrame:
     """Exactly ``max(1, round(n * fraction))`` rows of each stratum of ``n``
     rows, without replacement; the same seed and input give the same rows.
@@ -74,15 +75,22 @@ def stratified_sample(
     A stratum that still has fewer than ``k`` candidates is redone from all
     of its rows, so the result is exact whatever the keys.  No step sorts a
     whole stratum, or a whole group of repeated rows, in one task.
+
+    ``position`` names columns that fix each row's place in the input (for
+    files: file name and row index); without them the position is the row's
+    order in the scan, which is stable for a given input and split size.
     """
-    columns = columns or df.columns
+    columns = columns or [c for c in df.columns if c not in (position or [])]
     # Non-NULL stand-in for the stratum so that equi-joins keep the NULL one.
     skey = F.concat(
         F.col(stratum).isNull().cast("string"), F.lit(":"), F.coalesce(F.col(stratum).cast("string"), F.lit(""))
     )
-    # The row position (fixed for a given input and split size) separates
-    # repeated rows without grouping them.
-    keyed = df.select(*columns).withColumn("_s", skey).withColumn("_pos", F.monotonically_increasing_id())
+    # The row position separates repeated rows without grouping them.
+    if position:
+        pos = F.xxhash64(*[F.col(c) for c in position])
+    else:
+        pos = F.monotonically_increasing_id()
+    keyed = df.select(*columns, *(position or [])).withColumn("_s", skey).withColumn("_pos", pos)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns], F.col("_pos"))
     keyed = keyed.withColumn("_u", F.abs(h % F.lit(1 << 52)).cast("double") / float(1 << 52))
     keyed = keyed.withColumn("_b", F.floor(F.col("_u") * _SAMPLE_BUCKETS).cast("long"))
@@ -122,5 +130,15 @@ def stratified_sample(
 
 def timesheet_stratified_sample(timesheets: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """One-percent sample of raw timesheet rows per project (NULL project is
-    a stratum)."""
-    return stratified_sample(timesheets.select(*TIMESHEET_COLUMNS), "project_id", fraction, seed)
+    a stratum).  Read straight from files, each row's position is its file
+    name and row index, so the sample does not depend on how the files are
+    split into tasks."""
+    try:
+        rows = timesheets.select(
+            *TIMESHEET_COLUMNS, F.col("_metadata.file_name").alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+        position = ["_file", "_row"]
+    except Exception:  # not a file scan: fall back to scan order
+        rows, position = timesheets.select(*TIMESHEET_COLUMNS), None
+    return stratified_sample(rows, "project_id", fraction, seed, TIMESHEET_COLUMNS, position)
