@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -146,9 +146,10 @@ def read_running_totals(spark: SparkSession, table_path: str, keys: list[str]) -
     if not path_exists(spark, table_path):
         raise FileNotFoundError(table_path)
     rows = spark.read.parquet(table_path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return latest.drop("_rn", "batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    # The newest version wins; versions merge per task before the shuffle.
+    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def start_incremental_append(
