@@ -187,3 +187,13 @@ def test_ordered_neighbours_match_plain_window(spark):
                      F.lead("d").over(w), F.lag(F.lit(1)).over(w).isNotNull(), F.lead(F.lit(1)).over(w).isNotNull())
     cols = ["k", "ts", "d", "prev_ts", "prev_d", "next_ts", "next_d", "has_prev", "has_next"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_scale_settings_size_partitions_from_input():
+    from workforce_analytics.session import scale_settings
+
+    big = scale_settings(100 * 2**40, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    assert int(big["spark.sql.files.maxPartitionBytes"]) == 256 << 20
+    small = scale_settings(10 << 20, total_cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
