@@ -64,10 +64,21 @@ def test_approx_hours_quantiles_within_rank_error(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approx_salary_percentiles_within_rank_error(spark, folder):
-    present = hr.department_salary_median(spark, data_dir(folder))
+    from workforce_analytics.operators.latest import present_salaries_with_department
+
+    present = present_salaries_with_department(
+        read_extract(spark, data_dir(folder), "salary_history"), read_extract(spark, data_dir(folder), "employees")
+    ).toPandas()
+    groups = {(None if pd.isna(k) else int(k)): [float(v) for v in g.new_salary]
+              for k, g in present.groupby(present.department_id.astype("object").where(
+                  present.department_id.notna(), None), dropna=False)}
     rows = hr.approx_salary_percentiles_by_department(spark, data_dir(folder)).collect()
-    exact = {r.department_id: r.employees for r in present.collect()}
-    assert {r.department_id: r.employees for r in rows} == exact
+    assert {r.department_id for r in rows} == set(groups)
+    for r in rows:
+        values = groups[r.department_id]
+        assert r.employees == len(values)
+        for q, got in [(0.1, r.p10), (0.5, r.p50), (0.9, r.p90)]:
+            assert _rank_ok(values, float(got), q)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
