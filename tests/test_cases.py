@@ -197,3 +197,28 @@ def test_scale_settings_size_partitions_from_input():
     assert int(big["spark.sql.files.maxPartitionBytes"]) == 256 << 20
     small = scale_settings(10 << 20, total_cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_keyword_upper_casing_changes_only_case_on_catalog(spark):
+    from conftest import data_dir
+    from workforce_analytics.plans import releases
+
+    for folder in ["sf0.01", "odd"]:
+        for r in releases.uppercase_keywords(spark, data_dir(folder)).collect():
+            assert r.ddl_text.lower() == r.ddl.lower()
+
+
+def test_archive_text_is_stripped_terminated_and_case_only(spark):
+    from conftest import data_dir
+    from workforce_analytics.plans import warehouse
+    import tempfile
+
+    objects = {(r.database_name, r.schema_name, r.object_name): r.ddl for r in
+               warehouse.read_extract(spark, data_dir("odd"), "catalog_objects").collect() if r.ddl is not None}
+    archive = warehouse.ddl_archive_export(spark, data_dir("odd"), tempfile.mkdtemp(prefix="archive-")).collect()
+    assert archive
+    by_text = {}
+    for ddl in objects.values():
+        by_text.setdefault(ddl.strip().rstrip(";").lower() + ";\n", True)
+    for r in archive:
+        assert r.ddl_text.lower() in by_text
