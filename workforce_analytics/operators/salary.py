@@ -54,11 +54,11 @@ def exact_quantiles(
 
     No task ranks a whole group.  Values are counted per distinct value;
     approximate per-group boundaries cut each group into about ``buckets``
-    ordered buckets; running counts over the buckets (a few dozen rows per
-    group) locate the bucket holding each wanted position; and only those
-    buckets are ranked.  The boundaries only decide the bucketing, so the
-    answer stays exact.  Returns ``group``, ``n`` and one double column per
-    quantile name.
+    ordered buckets; each bucket is ranked on its own, and running counts
+    over a group's buckets (a few dozen rows) turn ranks within a bucket
+    into positions within the group.  The boundaries only decide the
+    bucketing, so the answer stays exact.  Returns ``group``, ``n`` and one
+    double column per quantile name.
     """
     gkey = F.concat(F.col(group).isNull().cast("string"), F.lit(":"),
                     F.coalesce(F.col(group).cast("string"), F.lit("")))
@@ -66,51 +66,38 @@ def exact_quantiles(
     counts = rows.groupBy("_g", group, value).agg(F.count(F.lit(1)).alias("_c"))
     cuts = [i / buckets for i in range(1, buckets)]
     # Rough boundaries over the distinct values are enough: they only
-    # balance the buckets that get ranked.
+    # balance the buckets.
     bounds = counts.groupBy("_g").agg(F.percentile_approx(value, cuts, 4 * buckets).alias("_bounds"))
     # A value's bucket is the number of boundaries strictly below it, so
     # buckets are ordered by value.
     bucketed = counts.join(bounds, "_g").select(
         "_g", group, value, "_c", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_b")
     )
-    per_bucket = bucketed.groupBy("_g", group, "_b").agg(F.sum("_c").alias("_bc"))
+    per_bucket = bucketed.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
     w_cum = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.select(
-        "_g", group, "_b", "_bc",
-        F.sum("_bc").over(w_cum).alias("_cum"),
+    offsets = per_bucket.select(
+        "_g", "_b",
+        (F.sum("_bc").over(w_cum) - F.col("_bc")).alias("_start"),
         F.sum("_bc").over(Window.partitionBy("_g")).alias("_n"),
     )
-    sizes = per_bucket.select("_g", group, "_n").distinct()
-    wanted = []
-    for name, q in quantiles.items():
-        pos = F.lit(q) * (F.col("_n") - 1)
-        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("lo").alias("side"), F.floor(pos).alias("pos")))
-        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("hi").alias("side"), F.ceil(pos).alias("pos")))
-    targets = sizes.select("_g", F.explode(F.array(*wanted)).alias("_t")).select("_g", "_t.*")
-    located = targets.drop(group).join(per_bucket.drop(group), "_g").where(
-        (F.col("_cum") - F.col("_bc") <= F.col("pos")) & (F.col("pos") < F.col("_cum"))
-    ).select("_g", "q", "side", "pos", "_b", (F.col("_cum") - F.col("_bc")).alias("_start"))
-    needed = located.select("_g", "_b").distinct()
     w_val = Window.partitionBy("_g", "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.drop(group).join(needed, ["_g", "_b"], "left_semi").withColumn(
-        "_vcum", F.sum("_c").over(w_val))
-    picked = located.join(ranked, ["_g", "_b"]).where(
-        (F.col("_start") + F.col("_vcum") - F.col("_c") <= F.col("pos"))
-        & (F.col("pos") < F.col("_start") + F.col("_vcum"))
-    ).select("_g", "q", "side", F.col(value).cast("double").alias("_v"))
-    aggs = []
-    for name in quantiles:
-        for side in ("lo", "hi"):
-            aggs.append(F.max(F.when((F.col("q") == name) & (F.col("side") == side), F.col("_v"))).alias(f"_{name}_{side}"))
-    values = picked.groupBy("_g").agg(*aggs)
-    out = sizes.join(values, "_g")
-    cols = [group, F.col("_n").alias("n")]
+    ranked = bucketed.withColumn("_vcum", F.sum("_c").over(w_val)).join(offsets, ["_g", "_b"])
+    # The value covers group positions [first, last], counted from 0.
+    first = F.col("_start") + F.col("_vcum") - F.col("_c")
+    last = F.col("_start") + F.col("_vcum") - 1
+    aggs = [F.first(group).alias(group), F.max("_n").alias("n")]
     for name, q in quantiles.items():
         pos = F.lit(q) * (F.col("_n") - 1)
+        for side, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            aggs.append(F.max(F.when((first <= at) & (at <= last), F.col(value))).alias(f"_{name}_{side}"))
+    picked = ranked.groupBy("_g").agg(*aggs)
+    cols = [group, "n"]
+    for name, q in quantiles.items():
+        pos = F.lit(q) * (F.col("n") - 1)
         frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        lo, hi = F.col(f"_{name}_lo").cast("double"), F.col(f"_{name}_hi").cast("double")
         cols.append((lo + (hi - lo) * frac).alias(name))
-    return out.select(*cols)
+    return picked.select(*cols)
 
 
 def department_salary_median(salary_history: DataFrame, employees: DataFrame) -> DataFrame:
