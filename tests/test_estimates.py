@@ -247,3 +247,19 @@ def test_sample_does_not_depend_on_split_size(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+
+
+def test_stratified_sample_short_strata_fall_back_to_all_rows(spark):
+    from workforce_analytics.operators.sketches import stratified_sample
+
+    # Made-up strata; a negative margin leaves every stratum short of
+    # candidates, so every stratum takes the all-rows path.
+    rows = [(1, i) for i in range(3000)] + [(2, i % 7) for i in range(450)] + [(None, i) for i in range(60)]
+    df = spark.createDataFrame(rows, "stratum long, v long")
+    normal = stratified_sample(df, "stratum", 0.01, seed=4)
+    fallback = stratified_sample(df, "stratum", 0.01, seed=4, margin_sigmas=-10.0, margin_rows=-100)
+    for got in (normal, fallback):
+        sizes = {r[0]: r[1] for r in got.groupBy("stratum").count().collect()}
+        assert sizes == {1: 30, 2: 5, None: 1}  # 4.5 rounds half up
+    # Both paths keep the rows with the smallest keys, so they agree.
+    assert sorted(map(tuple, normal.collect()), key=str) == sorted(map(tuple, fallback.collect()), key=str)

@@ -57,7 +57,7 @@ _SAMPLE_BUCKETS = 1 << 20
 
 def stratified_sample(
     df: DataFrame, stratum: str, fraction: float = 0.01, seed: int = 42, columns: list[str] | None = None,
-    position: list[str] | None = None,
+    position: list[str] | None = None, margin_sigmas: float = 6.0, margin_rows: int = 30,
 ) -> DataFrame:
     """Exactly ``max(1, round(n * fraction))`` rows of each stratum of ``n``
     rows, without replacement; the same seed and input give the same rows.
@@ -68,13 +68,17 @@ def stratified_sample(
 
     1. candidates are rows whose key falls under a per-stratum bound chosen
        so that, with overwhelming probability, at least ``k`` fall under it;
-    2. candidates are counted per fine bucket of ``u`` and the bucket that
-       holds the ``k``-th key is found from running counts;
-    3. buckets before it are kept whole and only that bucket is ranked.
+       a stratum with fewer candidates than that takes all its rows, so the
+       result is exact whatever the keys;
+    2. candidates are ranked within fine buckets of ``u``, and running
+       counts over a stratum's buckets turn those ranks into positions;
+    3. positions up to ``k`` are kept.
 
-    A stratum that still has fewer than ``k`` candidates is redone from all
-    of its rows, so the result is exact whatever the keys.  No step sorts a
-    whole stratum, or a whole group of repeated rows, in one task.
+    No step sorts a whole stratum, or a whole group of repeated rows, in
+    one task.
+
+    ``margin_sigmas`` and ``margin_rows`` set how far the candidate bound
+    reaches past the expected ``k`` rows.
 
     ``position`` names columns that fix each row's place in the input (for
     files: file name and row index); without them the position is the row's
@@ -97,35 +101,29 @@ def stratified_sample(
 
     sizes = keyed.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
     k = F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction))).cast("long")
-    # Expected candidates k + 6 sqrt(k) + 30: falling short is a >6 sigma event.
-    bound = F.least(F.lit(1.0), (k + F.sqrt(k) * 6 + 30) / F.col("_n"))
+    # Expected candidates k + 6 sqrt(k) + 30 by default: falling short is a
+    # >6 sigma event, and a stratum that does fall short takes all its rows.
+    bound = F.least(F.lit(1.0), (k + F.sqrt(k) * margin_sigmas + margin_rows) / F.col("_n"))
     sizes = sizes.select("_s", k.alias("_k"), bound.alias("_bound"))
 
-    def cut_offs(rows: DataFrame) -> DataFrame:
-        """Per stratum: the bucket holding the k-th smallest key and how many
-        rows of it to take.  A stratum with fewer than k rows here has none."""
-        per_bucket = rows.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_bn"))
-        w = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cum = per_bucket.withColumn("_cum", F.sum("_bn").over(w)).join(sizes, "_s", "inner")
-        return cum.where((F.col("_cum") - F.col("_bn") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
-            "_s", F.col("_b").alias("_cut_b"), (F.col("_k") - (F.col("_cum") - F.col("_bn"))).alias("_need")
-        )
-
-    def take(rows: DataFrame, cut: DataFrame) -> DataFrame:
-        tagged = rows.join(cut, "_s", "inner").where(F.col("_b") <= F.col("_cut_b"))
-        below = tagged.where(F.col("_b") < F.col("_cut_b"))
-        edge = tagged.where(F.col("_b") == F.col("_cut_b"))
-        edge_w = Window.partitionBy("_s", "_b").orderBy("_u", "_pos")
-        edge = edge.withColumn("_r", F.row_number().over(edge_w)).where(F.col("_r") <= F.col("_need")).drop("_r")
-        return below.unionByName(edge).select(*columns)
-
     with_bound = keyed.join(sizes, "_s", "inner")
-    candidates = with_bound.where(F.col("_u") < F.col("_bound")).drop("_k", "_bound")
-    fast_cut = cut_offs(candidates)
-    # Strata whose candidates fell short of k are redone from all their rows.
-    short = sizes.select("_s").join(fast_cut, "_s", "left_anti")
-    everything = with_bound.join(short, "_s", "left_semi").drop("_k", "_bound")
-    return take(candidates, fast_cut).unionByName(take(everything, cut_offs(everything)))
+    # Strata whose candidates would fall short of k take all their rows.
+    short = (
+        with_bound.where(F.col("_u") < F.col("_bound")).groupBy("_s").agg(F.count(F.lit(1)).alias("_c"))
+        .join(sizes, "_s", "right").where(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k"))
+        .select("_s", F.lit(True).alias("_short"))
+    )
+    candidates = with_bound.join(short, "_s", "left").where(
+        (F.col("_u") < F.col("_bound")) | F.col("_short").isNotNull()
+    )
+    # Each fine bucket is ranked on its own; running counts over a stratum's
+    # buckets turn those ranks into positions within the stratum.
+    per_bucket = candidates.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    w_cum = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = per_bucket.select("_s", "_b", (F.sum("_bn").over(w_cum) - F.col("_bn")).alias("_start"))
+    w_rank = Window.partitionBy("_s", "_b").orderBy("_u", "_pos")
+    ranked = candidates.withColumn("_r", F.row_number().over(w_rank)).join(offsets, ["_s", "_b"])
+    return ranked.where(F.col("_start") + F.col("_r") <= F.col("_k")).select(*columns)
 
 
 def timesheet_stratified_sample(timesheets: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
