@@ -200,7 +200,7 @@ def test_scale_settings_size_partitions_from_input():
 
 
 def test_keyword_upper_casing_changes_only_case_on_catalog(spark):
-    from conftest import data_dir
+    from table_checks import data_dir
     from workforce_analytics.plans import releases
 
     for folder in ["sf0.01", "odd"]:
@@ -209,7 +209,7 @@ def test_keyword_upper_casing_changes_only_case_on_catalog(spark):
 
 
 def test_archive_text_is_stripped_terminated_and_case_only(spark):
-    from conftest import data_dir
+    from table_checks import data_dir
     from workforce_analytics.plans import warehouse
     import tempfile
 

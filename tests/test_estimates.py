@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from workforce_analytics.operators.graph import connected_components
 from workforce_analytics.plans import hr, releases, sampling, workforce_models
 from workforce_analytics.sources.extracts import read_extract

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from workforce_analytics.operators import models, scripts
 from workforce_analytics.plans import hr, workforce_models
 

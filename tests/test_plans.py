@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from workforce_analytics.plans import hr, releases, sampling
 
 JOBS = {

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from workforce_analytics.functions.text import uppercase_keywords
 from workforce_analytics.operators import costs, reports, salary
 from workforce_analytics.operators.latest import effective_timesheets

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data_dir
+from table_checks import data_dir
 from workforce_analytics.contracts import DEPARTMENTS, HR_TABLES
 from workforce_analytics.operators import reports
 from workforce_analytics.plans import warehouse
