@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce_analytics.llm import bpe, decontamination, sentence_spans, simhash, toxicity
+from workforce_analytics.llm import bpe, decontamination, passage_attention, sentence_spans, simhash, toxicity
 
 # Rank file of the multilingual byte-level vocabulary, in the tokenizer folder.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -66,3 +66,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: near-duplicate groups over all documents."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, held_out, score, predicted)`` for every document; three quarters of the labels are learned from."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = passage_attention.learn_quality(docs, labels.where(id_fold(4) != 2))
+    return docs.select("doc_id", passage_attention.quality_score(model).alias("score")).select(
+        "doc_id", (id_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
