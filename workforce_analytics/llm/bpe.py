@@ -17,6 +17,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 
 # Contractions, then letters, digits and other signs with an optional space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded pieces kept per Python worker, about 100 MB.
-CACHED_PIECES = 400_000
-CACHED_PAIRS = 1_000_000
+# Encoded pieces kept per Python worker, about 60 MB.
+CACHED_PIECES = 300_000
+CACHED_PAIRS = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,6 +45,11 @@ class ByteEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        # Finds all tokens in a string; it takes text, so bytes stand as the characters of the same number.
+        self.found = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.found.add_word(token.decode("latin-1"), (len(token), rank))
+        self.found.make_automaton()
         self.halves = {}
         for token, rank in ranks.items():
             self.halves[rank] = self._last_merge(token)
@@ -68,10 +74,9 @@ class ByteEncoder:
         """
         known = self._stable.get((left, right))
         if known is None:
-            known = self._undo(left, right)
             if len(self._stable) >= CACHED_PAIRS:
                 self._stable.clear()
-            self._stable[left, right] = known
+            self._stable[left, right] = known = self._undo(left, right)
         return known
 
     def _undo(self, left: int, right: int) -> bool:
@@ -92,15 +97,17 @@ class ByteEncoder:
     def extend(self, last: list[int], data: bytes, start: int = 0) -> list[int]:
         """Last tokens of all prefixes of ``data``; ``last`` has those of its first ``start`` bytes."""
         last = last[:start]
-        ranks, longest, stable = self.ranks, self.longest, self.stable
-        for end in range(start + 1, len(data) + 1):
-            for begin in range(max(0, end - longest), end):
-                token = ranks.get(data[begin:end])
-                if token is not None and (begin == 0 or stable(last[begin - 1], token)):
+        known, stable = self._stable, self.stable
+        for end, (length, token) in self.found.iter(data.decode("latin-1"), max(0, start - self.longest + 1)):
+            if end == len(last):
+                if length > end:
                     last.append(token)
-                    break
-            else:
-                raise ValueError("the ranks lack a token for a single byte")
+                else:
+                    pair = (last[end - length], token)
+                    if known[pair] if pair in known else stable(*pair):
+                        last.append(token)
+        if len(last) < len(data):
+            raise ValueError("the ranks lack a token for a single byte")
         return last
 
     def follow(self, last: list[int]) -> list[int]:
@@ -180,14 +187,22 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of each text's encoding and its decoded bytes."""
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``.
 
-    @F.pandas_udf("string")
-    def ids_digest(rows: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in rows])
+    Digests of each text's ids, as little-endian 32-bit integers, and of the
+    bytes that they decode to.
+    """
+    name = ship_file(docs.sparkSession, ranks_path)
 
-    decoded = decode_ids(encode_texts(docs, ranks_path), ranks_path)
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"),
-    )
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known, pieces = _piece_ids(name), regex.compile(SPLIT_PATTERN).findall
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = b"".join([known[p] for p in pieces(text or "")])
+                data = known.encoder.decode(np.frombuffer(ids, dtype="<u4").tolist())
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(data).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digest("text").alias("found")).select("doc_id", "found.*")
