@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 CHAIN_WORDS = 2
 # Likeness below this counts as none, which lets most unlike pairs go uncompared.
 LEAST_LIKENESS = 0.01
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 # The most common words of English, German, French and Spanish.
 ANCHORS = frozenset("""
