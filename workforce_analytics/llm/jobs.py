@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce_analytics.llm import bpe, decontamination, passage_attention, sentence_spans, simhash, toxicity
+from workforce_analytics.llm import bpe, byte_suffixes, decontamination, passage_attention, sentence_spans, simhash, toxicity
 
 # Rank file of the multilingual byte-level vocabulary, in the tokenizer folder.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -75,3 +75,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", passage_attention.quality_score(model).alias("score")).select(
         "doc_id", (id_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def earlier_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document left after removing 50-byte strings that earlier documents hold, as counts and a digest."""
+    kept = byte_suffixes.remove_earlier_strings(read_table(spark, data_dir, "documents"))
+    return kept.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
