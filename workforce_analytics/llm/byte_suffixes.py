@@ -13,8 +13,8 @@ bucket numbers are compared across the corpus:
    with a name that no other document has needs no more work.
 2. Neighbours with one name form a run.  A run that an earlier document holds
    as a whole is settled, which is nearly everything inside copied text.
-3. The strings of the other runs, around the ends of copied text, are compared
-   one by one.
+3. Names are compared again without the settled runs.  Few are still shared:
+   those around the ends of copied text.  Their strings are compared one by one.
 """
 
 from __future__ import annotations
@@ -45,35 +45,44 @@ def _refine(buckets: np.ndarray, later: np.ndarray, offset: int) -> np.ndarray:
 
 
 class Strings:
-    """All strings of STRING_BYTES of a text: their buckets, names and runs."""
+    """All strings of STRING_BYTES of a text: their names, buckets and runs."""
 
     def __init__(self, data: bytes):
         self.count = max(len(data) - STRING_BYTES + 1, 0)
         if not self.count:
-            self.names = self.bucket = self.runs = _NONE
-            self.run_of = np.zeros(0, dtype=np.int64)
+            self.starts, self.names = np.zeros(0, dtype=np.int64), _NONE
             return
         eight = np.frombuffer(data, dtype=np.uint8).astype(np.uint64)
         for width in (1, 2, 4):
             eight = eight[:-width] | eight[width:] << np.uint64(8 * width)
-        named = _refine(_refine(eight, eight, 8), eight, 16)
-        least, width = named, 1
+        self.named = _refine(_refine(eight, eight, 8), eight, 16)
+        least, width = self.named, 1
         while 2 * width <= RUN:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
-        self.names = np.minimum(least[:self.count], least[RUN - width:][:self.count])
-        longer = _refine(named, named, NAME_BYTES)
-        self.bucket = _refine(longer, longer, STRING_BYTES - 2 * NAME_BYTES)
-        new = np.append(True, self.names[1:] != self.names[:-1])
-        since = np.arange(self.count) - np.maximum.accumulate(np.where(new, np.arange(self.count), 0))
-        starts = np.flatnonzero(since % RUN == 0)
-        self.run_of = np.cumsum(since % RUN == 0) - 1
+        least = np.minimum(least[:self.count], least[RUN - width:][:self.count])
+        # Runs start where the name changes, and after every RUN strings with one name.
+        edges = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1, [self.count]))
+        sizes = np.diff(edges)
+        if sizes.max() > RUN:
+            pieces = -(-sizes // RUN)
+            within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            self.starts = np.repeat(edges[:-1], pieces) + RUN * within
+        else:
+            self.starts = edges[:-1]
+        self.names = least[self.starts]
+
+    def compare(self) -> tuple[np.ndarray, np.ndarray]:
+        """Buckets of all strings, and of all runs."""
+        if not self.count:
+            return _NONE, _NONE
+        longer = _refine(self.named, self.named, NAME_BYTES)
+        single = _refine(longer, longer, STRING_BYTES - 2 * NAME_BYTES)
         # The first and last string of a run overlap, so together they hold all its bytes.
-        sizes = np.diff(np.append(starts, self.count))
-        ends = self.bucket[starts + sizes - 1] + sizes.astype(np.uint64)
-        self.runs = _refine(self.bucket[starts], ends, 0)
+        sizes = self.sizes()
+        return single, _refine(single[self.starts], single[self.starts + sizes - 1] + sizes.astype(np.uint64), 0)
 
-    def repeated(self, shared: np.ndarray) -> np.ndarray:
-        return np.isin(self.names, shared)
+    def sizes(self) -> np.ndarray:
+        return np.diff(np.append(self.starts, self.count))
 
 
 def _as_buckets(values) -> np.ndarray:
@@ -144,49 +153,60 @@ def remove_earlier_strings(docs: DataFrame) -> DataFrame:
     count as one document.
     """
     texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
+    known = texts.where("doc_id IS NOT NULL")
 
     def names(data: bytes) -> np.ndarray:
         return np.unique(Strings(data).names)
 
     def runs(data: bytes, shared) -> np.ndarray:
-        strings = Strings(data) if shared is not None else Strings(b"")
-        return np.unique(strings.runs[strings.run_of[strings.repeated(_as_buckets(shared))]])
+        strings = Strings(data)
+        return np.unique(strings.compare()[1][np.isin(strings.names, _as_buckets(shared))])
+
+    def unsettled(data: bytes, shared, settled) -> np.ndarray:
+        strings = Strings(data)
+        shared = np.isin(strings.names, _as_buckets(shared))
+        return np.unique(strings.names[shared & ~np.isin(strings.compare()[1], _as_buckets(settled))])
 
-    def rest(data: bytes, shared, settled) -> np.ndarray:
-        strings = Strings(data) if shared is not None else Strings(b"")
-        unsettled = ~np.isin(strings.runs, _as_buckets(settled))[strings.run_of]
-        return np.unique(strings.bucket[strings.repeated(_as_buckets(shared)) & unsettled])
+    def ends(data: bytes, settled, contested) -> np.ndarray:
+        strings = Strings(data)
+        single, run = strings.compare()
+        chosen = np.isin(strings.names, _as_buckets(contested)) & ~np.isin(run, _as_buckets(settled))
+        return np.unique(single[np.repeat(chosen, strings.sizes())])
 
     @F.pandas_udf("kept binary, removed array<struct<start: int, length: int>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for columns in batches:
-            rows = []
-            for data, settled, single in zip(*columns):
-                if settled is None and single is None:
-                    rows.append((data, []))
-                    continue
-                strings = Strings(data)
-                gone = np.isin(strings.runs, _as_buckets(settled))[strings.run_of] | np.isin(strings.bucket, _as_buckets(single))
-                starts = np.flatnonzero(gone)
-                depth = np.zeros(len(data) + 1, dtype=np.int64)
-                np.add.at(depth, starts, 1)
-                np.add.at(depth, starts + STRING_BYTES, -1)
-                covered = np.concatenate(([False], np.cumsum(depth)[:-1] > 0, [False]))
-                edges = np.flatnonzero(covered[1:] != covered[:-1]).reshape(-1, 2)
-                kept = np.frombuffer(data, dtype=np.uint8)[~covered[1:-1]].tobytes()
-                rows.append((kept, [{"start": int(a), "length": int(b - a)} for a, b in edges]))
+            rows = [_cut(*row) for row in zip(*columns)]
             yield pd.DataFrame(rows, columns=["kept", "removed"])
 
     # Every step joins the same columns of the documents, so their shuffle is made once and reused.
-    known = texts.where("doc_id IS NOT NULL")
-    shared = _held_elsewhere(known, names, False, "shared")
-    with_shared = texts.join(shared, "doc_id", "left")
-    settled = _held_elsewhere(with_shared.where("shared IS NOT NULL").select("doc_id", "data", "shared"), runs, True, "settled")
-    with_settled = with_shared.join(settled, "doc_id", "left")
-    single = _held_elsewhere(
-        with_settled.where("shared IS NOT NULL").select("doc_id", "data", "shared", "settled"), rest, True, "single")
+    shared = known.join(_held_elsewhere(known, names, False, "shared"), "doc_id")
+    settled = _held_elsewhere(shared, runs, True, "settled")
+    left = shared.join(settled, "doc_id", "left")
+    contested = _held_elsewhere(left, unsettled, False, "contested")
+    open_runs = known.join(settled, "doc_id", "left").join(contested, "doc_id")
+    single = _held_elsewhere(open_runs, ends, True, "single")
+    nothing = F.lit(None).cast("array<bigint>")
     return (
-        texts.join(settled, "doc_id", "left").join(single, "doc_id", "left")
+        known.join(settled, "doc_id", "left").join(single, "doc_id", "left")
+        .unionByName(texts.where("doc_id IS NULL").select("*", nothing.alias("settled"), nothing.alias("single")))
         .select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "settled", "single").alias("cut"))
         .select("doc_id", "n_bytes", "cut.*")
     )
+
+
+def _cut(data: bytes, settled, single) -> tuple[bytes, list[dict]]:
+    """Bytes outside all strings of the given runs and buckets, and the maximal runs of removed bytes."""
+    if settled is None and single is None:
+        return data, []
+    strings = Strings(data)
+    buckets, runs = strings.compare()
+    gone = np.repeat(np.isin(runs, _as_buckets(settled)), strings.sizes()) | np.isin(buckets, _as_buckets(single))
+    starts = np.flatnonzero(gone)
+    depth = np.zeros(len(data) + 1, dtype=np.int64)
+    depth[starts] += 1
+    depth[starts + STRING_BYTES] -= 1
+    covered = np.concatenate(([False], np.cumsum(depth)[:-1] > 0, [False]))
+    edges = np.flatnonzero(covered[1:] != covered[:-1]).reshape(-1, 2)
+    kept = np.frombuffer(data, dtype=np.uint8)[~covered[1:-1]].tobytes()
+    return kept, [{"start": int(a), "length": int(b - a)} for a, b in edges]
