@@ -89,6 +89,18 @@ def _as_buckets(values) -> np.ndarray:
     return _NONE if values is None else np.asarray(values, dtype=np.int64).view(np.uint64)
 
 
+def _packed(pairs: np.ndarray) -> bytes:
+    """Buckets, then the steps from id to id, byte by byte of their value: small steps compress to almost nothing."""
+    steps = np.diff(pairs[:, 1], prepend=0)
+    return pairs[:, 0].tobytes() + steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    buckets, steps = np.frombuffer(data, dtype=np.uint8).reshape(2, -1)
+    ids = np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view(np.int64)[:, 0])
+    return np.column_stack([buckets.view(np.int64), ids])
+
+
 def _held_elsewhere(
     docs: DataFrame, buckets_of: Callable[..., np.ndarray], earlier: bool, name: str
 ) -> DataFrame:
@@ -122,17 +134,16 @@ def _held_elsewhere(
             pairs, first, held = holders(np.concatenate([_NONE, *found]), ids)
             open_pairs, settled = pairs[first], pairs[held]
             part = (open_pairs[:, 0].view(np.uint64) if len(open_pairs) else _NONE) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
+            order = np.lexsort((open_pairs[:, 1], part))
             cuts = np.searchsorted(part[order], np.arange(parts + 1).astype(np.uint64))
-            rows = [(k, False, open_pairs[order[a:b]].T.tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            rows = [(k, False, _packed(open_pairs[order[a:b]])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             # What is settled needs no company; it spreads by the documents' ids.
             at = settled[:, 1] % parts
-            rows += [(parts + int(k), True, settled[at == k].T.tobytes()) for k in np.unique(at)]
+            rows += [(parts + int(k), True, _packed(settled[at == k])) for k in np.unique(at)]
             yield pd.DataFrame(rows, columns=["part", "settled", "pairs"])
 
     def find(group: pd.DataFrame) -> pd.DataFrame:
-        columns = [np.frombuffer(p, dtype=np.int64).reshape(2, -1) for p in group["pairs"]]
-        pairs = np.concatenate(columns, axis=1).T
+        pairs = np.concatenate([_unpacked(p) for p in group["pairs"]])
         if not group["settled"].iloc[0]:
             pairs, _, held = holders(np.ascontiguousarray(pairs[:, 0]).view(np.uint64), np.ascontiguousarray(pairs[:, 1]))
             pairs = pairs[held]
@@ -165,6 +176,8 @@ def remove_earlier_strings(docs: DataFrame) -> DataFrame:
     def unsettled(data: bytes, shared, settled) -> np.ndarray:
         strings = Strings(data)
         shared = np.isin(strings.names, _as_buckets(shared))
+        if settled is None:
+            return np.unique(strings.names[shared])
         return np.unique(strings.names[shared & ~np.isin(strings.compare()[1], _as_buckets(settled))])
 
     def ends(data: bytes, settled, contested) -> np.ndarray:
