@@ -8,7 +8,7 @@ reuses the buckets of the one before.  Buckets are 64-bit numbers that follow
 from the bytes alone, so every document refines its own suffixes and only
 bucket numbers are compared across the corpus:
 
-1. Each string is named by the least bucket of the 24-byte strings inside it.
+1. Each string is named by the least bucket of the 20-byte strings inside it.
    Neighbouring strings mostly share that name, so there are few, and a string
    with a name that no other document has needs no more work.
 2. Neighbours with one name form a run.  A run that an earlier document holds
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STRING_BYTES = 50
-NAME_BYTES = 24
+NAME_BYTES = 20
 # Strings of NAME_BYTES in one of STRING_BYTES; also the longest run.
 RUN = STRING_BYTES - NAME_BYTES + 1
 
@@ -55,7 +55,7 @@ class Strings:
         eight = np.frombuffer(data, dtype=np.uint8).astype(np.uint64)
         for width in (1, 2, 4):
             eight = eight[:-width] | eight[width:] << np.uint64(8 * width)
-        self.named = _refine(_refine(eight, eight, 8), eight, 16)
+        self.named = _refine(_refine(eight, eight, 8), eight, NAME_BYTES - 8)
         least, width = self.named, 1
         while 2 * width <= RUN:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
@@ -167,24 +167,24 @@ def remove_earlier_strings(docs: DataFrame) -> DataFrame:
     known = texts.where("doc_id IS NOT NULL")
 
     def names(data: bytes) -> np.ndarray:
-        return np.unique(Strings(data).names)
+        return Strings(data).names
 
     def runs(data: bytes, shared) -> np.ndarray:
         strings = Strings(data)
-        return np.unique(strings.compare()[1][np.isin(strings.names, _as_buckets(shared))])
+        return strings.compare()[1][np.isin(strings.names, _as_buckets(shared))]
 
     def unsettled(data: bytes, shared, settled) -> np.ndarray:
         strings = Strings(data)
         shared = np.isin(strings.names, _as_buckets(shared))
         if settled is None:
-            return np.unique(strings.names[shared])
-        return np.unique(strings.names[shared & ~np.isin(strings.compare()[1], _as_buckets(settled))])
+            return strings.names[shared]
+        return strings.names[shared & ~np.isin(strings.compare()[1], _as_buckets(settled))]
 
     def ends(data: bytes, settled, contested) -> np.ndarray:
         strings = Strings(data)
         single, run = strings.compare()
         chosen = np.isin(strings.names, _as_buckets(contested)) & ~np.isin(run, _as_buckets(settled))
-        return np.unique(single[np.repeat(chosen, strings.sizes())])
+        return single[np.repeat(chosen, strings.sizes())]
 
     @F.pandas_udf("kept binary, removed array<struct<start: int, length: int>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
