@@ -19,7 +19,7 @@ from workforce_analytics.plans import hr, workforce_models
 def _monthly(eff: pd.DataFrame) -> pd.DataFrame:
     rows = eff[eff.project_id.notna() & eff.work_date.notna()].copy()
     rows["m"] = rows.work_date.map(lambda d: d.year * 12 + d.month - 1)
-    rows["h"] = rows.hours_worked.map(lambda v: 0.0 if v is None or pd.isna(v) or abs(v) >= 1000 else float(v))
+    rows["h"] = rows.hours_worked.map(lambda v: 0.0 if v is None or pd.isna(v) else float(v))
     return rows.groupby(["project_id", "m"]).h.sum().reset_index()
 
 
@@ -32,17 +32,18 @@ def test_forecast_matches_numpy_least_squares(spark, folder):
     assert set(got) == {int(p) for p in monthly.project_id.unique()}
     for pid, g in monthly.groupby("project_id"):
         series = dict(zip(g.m, g.h))
-        months = list(range(max(int(g.m.min()), last - 11), last + 1))
-        y = np.array([series.get(m, 0.0) for m in months])
+        months = list(range(int(g.m.min()), last + 1))
+        y = np.arcsinh([series.get(m, 0.0) for m in months])
         x = np.array([m - last for m in months], dtype=float)
+        w = 0.5 ** (-x / 6)
         if len(x) > 1:
-            slope, intercept = np.polyfit(x, y, 1)
+            slope, _ = np.polyfit(x, y, 1, w=np.sqrt(w))
         else:
-            slope, intercept = 0.0, y[0]
+            slope = 0.0
         row = got[int(pid)]
         assert row.history_months == len(months)
-        assert math.isclose(row.trend_hours_per_month, slope, rel_tol=1e-6, abs_tol=1e-6)
-        want = max(y.mean() + 0.5 * slope * (1 - x.mean()), 0.0)
+        assert math.isclose(row.growth_per_month, slope, rel_tol=1e-6, abs_tol=1e-6)
+        want = max(np.sinh(np.average(y, weights=w) + 0.5 * slope * (1 - np.average(x, weights=w))), 0.0)
         assert math.isclose(row.forecast_hours, want, rel_tol=1e-6, abs_tol=0.01)
 
 
@@ -57,9 +58,8 @@ def test_forecast_holds_out_last_month(spark, folder):
     cut = eff.selectExpr("max(work_date) AS d").first().d.replace(day=1)
     history = eff.where(F.col("work_date") < cut)
     fc = {r.project_id: (r.forecast_hours, r.last_month_hours) for r in models.project_hours_forecast(history).collect()}
-    fits = F.when(F.abs("hours_worked") < 1000, F.col("hours_worked"))
     actual = eff.where((F.col("work_date") >= cut) & F.col("project_id").isNotNull()).groupBy("project_id").agg(
-        F.coalesce(F.sum(fits), F.lit(0)).cast("double").alias("h")).collect()
+        F.coalesce(F.sum("hours_worked"), F.lit(0)).cast("double").alias("h")).collect()
     actual = {r.project_id: r.h for r in actual}
     common = [p for p in fc if p in actual]
     err_model = sum(abs(fc[p][0] - actual[p]) for p in common)
@@ -74,7 +74,7 @@ def test_workload_profile_and_nearest_centre(spark):
     rows = eff.toPandas()
     rows = rows[rows.employee_id.notna() & rows.work_date.notna()].copy()
     rows["week"] = rows.work_date.map(lambda d: d.toordinal() - d.weekday())
-    rows["h"] = rows.hours_worked.map(lambda v: 0.0 if v is None or pd.isna(v) or abs(v) >= 1000 else float(v))
+    rows["h"] = rows.hours_worked.map(lambda v: 0.0 if v is None or pd.isna(v) else float(v))
     weeks = rows.groupby(["employee_id", "week"]).agg(h=("h", "sum"), p=("project_id", "nunique")).reset_index()
     prof = weeks.groupby("employee_id").agg(avg=("h", "mean"), weeks=("h", "size"), proj=("p", "mean"))
     merged = got.set_index("employee_id").join(prof)
@@ -83,7 +83,7 @@ def test_workload_profile_and_nearest_centre(spark):
     assert np.allclose(merged.avg_projects_per_week, merged.proj)
     assert got.cluster.nunique() <= 4
     # Every employee sits in the cluster whose standardized centre is nearest.
-    feats = got[models.WORKLOAD_FEATURES].to_numpy()
+    feats = np.arcsinh(got[models.WORKLOAD_FEATURES].to_numpy())
     z = (feats - feats.mean(axis=0)) / np.where(feats.std(axis=0, ddof=1) > 0, feats.std(axis=0, ddof=1), 1)
     centres = {c: z[got.cluster.to_numpy() == c].mean(axis=0) for c in got.cluster.unique()}
     nearest = [min(centres, key=lambda c: ((row - centres[c]) ** 2).sum()) for row in z]
@@ -106,6 +106,30 @@ def test_object_references_on_made_up_scripts(spark):
     }
 
 
+def test_references_inside_procedures_and_with_accents(spark):
+    # Made-up scripts: a quoted procedure body, a non-ASCII name and a foreign key's cascade.
+    df = spark.createDataFrame([
+        ("p.sql", "Create Or Replace Procedure CORE.RUN_Ö()\nas '\nbegin\n  update CORE.T0 set a = ''from x'';\nend;\n';\n"),
+        ("t.sql", "create table CORE.ROVER_ÖN_497_0 (k int references d on update cascade);\n"),
+    ], "path string, body string")
+    got = {(r.path, r.action, r.object_name) for r in scripts.script_object_references(df).collect()}
+    assert got == {("p.sql", "create procedure", "CORE.RUN_Ö"), ("p.sql", "write", "CORE.T0"), ("t.sql", "create", "CORE.ROVER_ÖN_497_0")}
+
+
+def test_keywords_inside_accented_words_stay(spark):
+    from workforce_analytics.functions.text import uppercase_keywords
+
+    df = spark.createDataFrame([("select señor, año, façade_or from t",)], "s string")
+    assert df.select(uppercase_keywords(df.s)).first()[0] == "SELECT señor, año, façade_or FROM t"
+
+
+def test_database_diff_with_one_database(spark):
+    from workforce_analytics.operators import catalog
+
+    rows = spark.createDataFrame([("a", "s", "t", "VIEW")], "database_name string, schema_name string, object_name string, object_type string")
+    assert [r.side for r in catalog.catalog_database_diff(rows, "a", None).collect()] == ["only_a"]
+
+
 def test_release_dependency_violations_on_made_up_release(spark):
     # Made-up release: the view is listed before the table it reads, and a
     # procedure inserts into a table created by a later line.

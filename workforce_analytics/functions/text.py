@@ -97,7 +97,7 @@ def normalize_terminator(ddl: Column) -> Column:
 # Tokens of SQL text: quoted strings, quoted names, line and block comments,
 # words (with dots and $, so qualified names stay one token), or any single
 # character.  Concatenating the tokens gives back the text unchanged.
-SQL_TOKEN = r"""(?s)'[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/|[\w.$]+|."""
+SQL_TOKEN = r"""(?s)'[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/|[\p{L}\p{M}\p{N}_.$]+|."""
 
 # Standard SQL keywords (plus the common warehouse DDL words) that keyword
 # normalization upper-cases.  Names, literals and comments are never changed.

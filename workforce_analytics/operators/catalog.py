@@ -131,15 +131,16 @@ def procedure_overloads(objects: DataFrame) -> DataFrame:
     return agg.where(F.col("versions") >= 2)
 
 
-def catalog_database_diff(objects: DataFrame, db_a: str, db_b: str) -> DataFrame:
+def catalog_database_diff(objects: DataFrame, db_a: str | None, db_b: str | None) -> DataFrame:
     """(schema, name, type) triples present in exactly one of two databases.
 
-    One aggregation marks which databases hold each triple; no join.
+    One aggregation marks which databases hold each triple; no join.  A name
+    of None stands for a database without objects.
     """
     keys = ["schema_name", "object_name", "object_type"]
     marks = objects.where(F.col("database_name").isin(db_a, db_b)).groupBy(*keys).agg(
-        F.max((F.col("database_name") == db_a).cast("int")).alias("_a"),
-        F.max((F.col("database_name") == db_b).cast("int")).alias("_b"),
+        F.max(F.col("database_name").eqNullSafe(db_a).cast("int")).alias("_a"),
+        F.max(F.col("database_name").eqNullSafe(db_b).cast("int")).alias("_b"),
     )
     side = F.when((F.col("_a") == 1) & (F.col("_b") == 0), "only_a").when(
         (F.col("_a") == 0) & (F.col("_b") == 1), "only_b"

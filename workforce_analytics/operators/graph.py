@@ -27,6 +27,8 @@ from workforce_analytics.session import checkpoint_root
 # Shared internal projects (general overhead and the like) that link
 # everyone and so are left out of collaboration links by default.
 INTERNAL_PROJECTS = list(range(1001, 1009))
+# Parts that the rows of one label are dealt to when labels are looked up.
+SALTS = 32
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, node: str, group: str) -> DataFrame:
@@ -50,8 +52,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str, group: s
         stepped = labels.join(via_groups, node, "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
         )
-        parent = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("plabel"))
-        labels = stepped.join(parent, stepped["label"] == parent["_parent"], "left").select(
+        # Most nodes can share one label, so the labels in use are looked up once and copied to every salt.
+        used = stepped.select(F.col("label").alias("_parent")).distinct()
+        parent = (
+            stepped.select(F.col(node).alias("_parent"), F.col("label").alias("plabel")).where("plabel < _parent")
+            .join(used, "_parent").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        )
+        salted = stepped.withColumn("_salt", F.pmod(F.hash(node), F.lit(SALTS)))
+        labels = salted.join(parent, (F.col("label") == F.col("_parent")) & (F.col("_salt") == F.col("_copy")), "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         ).checkpoint()
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]

@@ -126,17 +126,14 @@ def stratified_sample(
     return ranked.where(F.col("_start") + F.col("_r") <= F.col("_k")).select(*columns)
 
 
-def timesheet_stratified_sample(timesheets: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def timesheet_stratified_sample(
+    timesheets: DataFrame, fraction: float = 0.01, seed: int = 42,
+    position: tuple[str, ...] = ("_metadata.file_name", "_metadata.row_index"),
+) -> DataFrame:
     """One-percent sample of raw timesheet rows per project (NULL project is
-    a stratum).  Read straight from files, each row's position is its file
-    name and row index, so the sample does not depend on how the files are
-    split into tasks."""
-    try:
-        rows = timesheets.select(
-            *TIMESHEET_COLUMNS, F.col("_metadata.file_name").alias("_file"),
-            F.col("_metadata.row_index").alias("_row"),
-        )
-        position = ["_file", "_row"]
-    except Exception:  # not a file scan: fall back to scan order
-        rows, position = timesheets.select(*TIMESHEET_COLUMNS), None
-    return stratified_sample(rows, "project_id", fraction, seed, TIMESHEET_COLUMNS, position)
+    a stratum).  ``position`` names the columns that tell equal rows apart;
+    by default a row's file and its index there, which need a table read
+    straight from files and do not depend on how it is split into tasks."""
+    names = [f"_position{k}" for k in range(len(position))]
+    rows = timesheets.select(*TIMESHEET_COLUMNS, *[F.col(c).alias(n) for c, n in zip(position, names)])
+    return stratified_sample(rows, "project_id", fraction, seed, TIMESHEET_COLUMNS, names)

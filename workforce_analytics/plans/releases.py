@@ -8,7 +8,6 @@ Each function takes a session and the folder holding the extracts
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from workforce_analytics.operators import catalog, scripts
 from workforce_analytics.sources.extracts import Extracts
@@ -57,15 +56,11 @@ def uppercase_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_database_diff(spark: SparkSession, data_dir: str, db_a: str | None = None,
                           db_b: str | None = None) -> DataFrame:
-    """Compare two databases; without names, the two databases holding the
-    most objects are compared (found with one small aggregation)."""
+    """Compare two databases, by default the first two in order of their names."""
     objects = _x(spark, data_dir).catalog_objects
     if db_a is None or db_b is None:
-        top = (
-            objects.groupBy("database_name").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("n").desc(), F.col("database_name")).limit(2).collect()
-        )
-        names = [r["database_name"] for r in top] + [None, None]
+        first = objects.select("database_name").distinct().orderBy("database_name").limit(2).collect()
+        names = [r["database_name"] for r in first] + [None, None]
         db_a, db_b = db_a or names[0], db_b or names[1]
     return catalog.catalog_database_diff(objects, db_a, db_b)
 

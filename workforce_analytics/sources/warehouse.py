@@ -191,5 +191,4 @@ def load_warehouse(
 
 
 def _message(exc: Exception) -> str:
-    text = str(exc).strip() or type(exc).__name__
-    return text.splitlines()[0][:1000]
+    return str(exc).strip() or type(exc).__name__
