@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce_analytics.llm import bpe, byte_suffixes, decontamination, passage_attention, sentence_spans, simhash, toxicity
+from workforce_analytics.llm import bpe, byte_suffixes, decontamination, license_scan, passage_attention, sentence_spans, simhash, toxicity
 
 # Rank file of the multilingual byte-level vocabulary, in the tokenizer folder.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -84,3 +84,9 @@ def earlier_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, licenses, notices)``: the licences that each document states, and the notices themselves."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
