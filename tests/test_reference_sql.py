@@ -15,6 +15,7 @@ CASES = {
     "employee_project_hours": (hr.employee_project_hours, hr.EMPLOYEE_PROJECT_HOURS_SQL),
     "weekly_hours_by_employee": (hr.weekly_hours_by_employee, hr.WEEKLY_HOURS_BY_EMPLOYEE_SQL),
     "monthly_project_hours": (hr.monthly_project_hours, hr.MONTHLY_PROJECT_HOURS_SQL),
+    "month_close_restatement": (hr.month_close_restatement, hr.MONTH_CLOSE_RESTATEMENT_SQL),
     "daily_overbooking": (hr.daily_overbooking, hr.DAILY_OVERBOOKING_SQL),
     "late_timesheets": (hr.late_timesheets, hr.LATE_TIMESHEETS_SQL),
     "timesheet_id_conflicts": (hr.timesheet_id_conflicts, hr.TIMESHEET_ID_CONFLICTS_SQL),

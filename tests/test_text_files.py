@@ -9,6 +9,7 @@ import os
 import tempfile
 
 from workforce_analytics.operators import scripts
+from workforce_analytics.plans import releases
 from workforce_analytics.sources.files import read_manifest_files, read_manifest_paths, read_script_files
 
 
@@ -38,14 +39,30 @@ def test_script_files_keyed_by_relative_path(spark):
     _write(root, "db/Tables/t.sql", "create table t (k int);\r\nuse s;\r\n")
     _write(root, "db/Views/v.sql", "create view v as select 1;\n")
     _write(root, "db/Views/empty.sql", "")
+    _write(root, "db/Views/ö + 1%.sql", "select 1")
     got = {r.path: r.body for r in read_script_files(spark, root).collect()}
-    assert got == {"db/Tables/t.sql": "create table t (k int);\nuse s;\n", "db/Views/v.sql": "create view v as select 1;\n"}
+    assert got == {"db/Tables/t.sql": "create table t (k int);\nuse s;\n", "db/Views/v.sql": "create view v as select 1;\n",
+                   "db/Views/empty.sql": "", "db/Views/ö + 1%.sql": "select 1"}
     manifests = read_manifest_files(spark, _notes(root))
     missing = scripts.missing_scripts(manifests, read_script_files(spark, root)).collect()
-    assert [(r.path, r.category) for r in missing] == [("db/Views/empty.sql", "VIEWS")]
+    assert [(r.path, r.category) for r in missing] == [("db/Views/gone.sql", "VIEWS")]
 
 
 def _notes(root):
     notes = tempfile.mkdtemp(prefix="notes-")
-    _write(notes, "release.txt", "db/Tables/t.sql\ndb/Views/v.sql\ndb/Views/empty.sql\nmisc/x.sql\n")
+    _write(notes, "release.txt", "db/Tables/t.sql\ndb/Views/v.sql\ndb/Views/gone.sql\nmisc/x.sql\n")
     return notes
+
+
+def test_bundles_join_scripts_in_deploy_order(spark):
+    root, notes, out = (tempfile.mkdtemp(prefix=p) for p in ("repo-", "notes-", "out-"))
+    _write(root, "Views/v.sql", " create view v as select 1 ;;\r\n")
+    _write(root, "Tables/t.sql", "create table t (k int)\r")
+    _write(root, "Tables/blank.sql", "")
+    _write(notes, "r1", "Views/v.sql\n Tables/t.sql\r\nTables/blank.sql\nViews/gone.sql\nTables/gone.sql\nTables/t.sql\nmisc/x.sql")
+    _write(notes, "r2", "")
+    got = {r.release_id: tuple(r)[1:] for r in releases.bundle_release_files(spark, notes, root, f"{out}/run").collect()}
+    sql = "create table t (k int);\ncreate table t (k int);\ncreate view v as select 1 ;\n"
+    assert got == {"r1": (4, ["Tables/gone.sql", "Views/gone.sql"], sql), "r2": (0, [], "")}
+    with open(f"{out}/run/files/r1.sql", encoding="utf-8") as f:
+        assert f.read() == sql

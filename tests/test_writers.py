@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import types as T
 from table_checks import data_dir
 from workforce_analytics.contracts import DEPARTMENTS, HR_TABLES
 from workforce_analytics.operators import reports
-from workforce_analytics.plans import warehouse
+from workforce_analytics.plans import releases, valid_rows, warehouse
 from workforce_analytics.sources import warehouse as wh
 from workforce_analytics.sources.extracts import read_extract
+from workforce_analytics.sources.files import write_text_files
 
 
 def _schema(spark):
@@ -124,18 +126,83 @@ def test_ddl_archive_files(spark):
         f"database_name={r.database_name}" for r in table} | {"_SUCCESS"}
 
 
-def test_upsert_skips_a_half_written_snapshot(spark):
+def _files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names}
+
+
+def test_upsert_writes_only_buckets_that_change(spark):
+    table = tempfile.mkdtemp(prefix="emp-")
+    emp = read_extract(spark, data_dir("odd"), "employees")
+    warehouse.upsert_current_employees(spark, emp, table)
+    before = _files(table)
+    warehouse.upsert_current_employees(spark, emp, table)
+    assert _files(table) == before
+    # A made-up later version of one employee.
+    one = warehouse.read_current_employees(spark, table).limit(1).withColumn("updated_at", F.expr("timestamp '2030-01-01'"))
+    after = warehouse.upsert_current_employees(spark, one, table)
+    assert after.where("updated_at >= timestamp '2030-01-01'").count() == 1
+    assert after.count() == emp.select("employee_id").distinct().count()
+    now = _files(table)
+    assert before.items() <= now.items()
+    assert len([d for d in os.listdir(os.path.join(table, "data", "v000002")) if "=" in d]) == 1
+
+
+def test_upsert_skips_what_a_failed_run_left(spark):
     table = tempfile.mkdtemp(prefix="emp-")
     emp = read_extract(spark, data_dir("odd"), "employees")
     warehouse.upsert_current_employees(spark, emp.where(F.year("updated_at") < 2024), table)
-    # A folder as a failed run would leave it: files but no _SUCCESS marker.
-    os.makedirs(os.path.join(table, "v000002"))
-    with open(os.path.join(table, "v000002", "part-0.parquet"), "wb") as f:
-        f.write(b"not parquet")
+    # Folders as a failed run would leave them: files but no _SUCCESS marker.
+    for folder in ("data", "versions"):
+        os.makedirs(os.path.join(table, folder, "v000002"))
+        with open(os.path.join(table, folder, "v000002", "part-0.parquet"), "wb") as f:
+            f.write(b"not parquet")
     merged = warehouse.upsert_current_employees(spark, emp.where(F.year("updated_at") >= 2024), table)
     whole = warehouse.employee_change_upsert(spark, data_dir("odd"), tempfile.mkdtemp(prefix="emp-"))
     assert merged.exceptAll(whole).isEmpty() and whole.exceptAll(merged).isEmpty()
-    assert os.path.exists(os.path.join(table, "v000003", "_SUCCESS"))
+    assert os.path.exists(os.path.join(table, "versions", "v000003", "_SUCCESS"))
+
+
+def test_text_files_stay_inside_their_folder(spark):
+    root = tempfile.mkdtemp(prefix="texts-")
+    # Made-up names that would lead out of the folder.
+    rows = spark.createDataFrame([("DB/S/../../../../x.sql", "a"), ("/y.sql", "b")], "path string, text string")
+    write_text_files(rows, os.path.join(root, "files")).collect()
+    assert os.listdir(root) == ["files"]
+    assert len([f for f in _files(root) if f.endswith(".sql")]) == 2
+
+
+def test_valid_rows_load_once_and_others_are_set_aside(spark):
+    schema, batch = _schema(spark), tempfile.mkdtemp(prefix="batch-")
+    tables = {c.name: read_extract(spark, data_dir("odd"), c.name) for c in HR_TABLES}
+    got = valid_rows.load_valid_rows(spark, schema, tables, batch).collect()
+    again = valid_rows.load_valid_rows(spark, schema, tables, batch).collect()
+    assert sorted(map(str, got)) == sorted(map(str, again))
+    loaded_keys: dict[str, set] = {}
+    for c in HR_TABLES:
+        rows = tables[c.name].collect()
+        valid, want = {}, Counter()
+        for r in rows:
+            key = r[c.primary_key]
+            if key is None:
+                outcome = "null_key"
+            elif any(r[s.name] is not None and abs(r[s.name]) >= 10 ** (s.data_type.precision - s.data_type.scale)
+                     for s in c.columns if s.name in ("budget", "hours_worked")):
+                outcome = "type"
+            elif any(s.max_length and r[s.name] and len(r[s.name]) > s.max_length for s in c.columns):
+                outcome = "length"
+            elif any(r[f] is not None and r[f] not in loaded_keys[p] for f, p in c.foreign_keys.items()):
+                outcome = "orphan"
+            else:
+                outcome = "duplicate_key" if key in valid else "loaded"
+                valid.setdefault(key, []).append(r)
+            want[(key, outcome)] += 1
+        loaded_keys[c.name] = set(valid)
+        assert {(r.row_key, r.outcome): r.row_count for r in got if r.table_name == c.name} == dict(want)
+        table = wh.scan_table(spark, schema, c.name).collect()
+        assert len(table) == len(valid) and {int(r[0]) for r in table} == set(valid)
+        if c.name == "timesheets":
+            latest = {k: {r.hours_worked for r in v if r.submitted_at == max(x.submitted_at for x in v)} for k, v in valid.items()}
+            assert all(r.hours_worked in latest[int(r.timesheet_id)] for r in table)
 
 
 def test_append_keeps_rows_when_a_batch_fails(spark):
@@ -152,3 +219,12 @@ def test_append_keeps_rows_when_a_batch_fails(spark):
         assert "NULL primary key" in str(exc)
     rows = sorted(tuple(r) for r in wh.scan_table(spark, schema, "departments").collect())
     assert rows == [(Decimal(1), "Eng"), (Decimal(2), "Ops")]
+
+
+def test_deploy_plan_reports_missing_scripts_beside_it(spark):
+    out = tempfile.mkdtemp(prefix="plan-")
+    plan = releases.release_deploy_plan(spark, data_dir("odd"), out)
+    missing = spark.read.parquet(f"{out}/missing")
+    want = releases.missing_scripts(spark, data_dir("odd"))
+    assert missing.count() == want.count() > 0 and missing.exceptAll(want).isEmpty()
+    assert plan.join(missing, ["release_id", "line_no"]).isEmpty()

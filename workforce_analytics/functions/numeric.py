@@ -62,12 +62,6 @@ def round_half_away(col: Column, scale: int) -> Column:
     return F.round(col, scale)
 
 
-def round_amount(col: Column, scale: int = 4) -> Column:
-    """Round an amount half away from zero to ``scale`` places (four for
-    the salary report)."""
-    return round_half_away(col, scale)
-
-
 def fits_decimal(col: Column, precision: int, scale: int) -> Column:
     """True when a number, rounded half away from zero to ``scale`` places,
     has at most ``precision - scale`` integer digits; NULL stays NULL."""

@@ -94,12 +94,6 @@ def drop_table_statements(objects: DataFrame) -> DataFrame:
     )
 
 
-def drop_statements(objects: DataFrame, schema: str) -> DataFrame:
-    """Drop statements for the base tables of one schema (the schema a
-    session would call current), across every database holding it."""
-    return drop_table_statements(objects.where(F.col("schema_name") == schema))
-
-
 def schema_object_summary(schemata: DataFrame, objects: DataFrame) -> DataFrame:
     """Base tables, views and procedures per user schema, zero when none."""
     counts = objects.groupBy(*SCHEMA_KEYS).agg(

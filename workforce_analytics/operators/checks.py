@@ -39,43 +39,6 @@ def type_violation(col: Column, source_type: T.DataType, target: T.DataType) ->
     return bad
 
 
-def type_violations(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Rows holding a value that does not fit its declared type, with the
-    column name: ``(column_name, bad_value)``."""
-    parts = []
-    for spec in contract.columns:
-        if spec.name not in df.columns or isinstance(spec.data_type, T.StringType):
-            continue
-        if spec.name == contract.primary_key or spec.name in contract.foreign_keys:
-            source = df.schema[spec.name].dataType
-            if not isinstance(source, T.StringType):
-                continue
-        source = df.schema[spec.name].dataType
-        bad = type_violation(F.col(spec.name), source, spec.data_type)
-        parts.append(df.where(bad).select(
-            F.lit(spec.name).alias("column_name"), F.col(spec.name).cast("string").alias("bad_value")
-        ))
-    return _union(parts, ["column_name", "bad_value"], df)
-
-
-def null_violations(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Rows with a NULL primary key."""
-    return df.where(F.col(contract.primary_key).isNull())
-
-
-def length_violations(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Rows with a string longer than its declared length (in characters):
-    ``(column_name, bad_value)``."""
-    parts = [
-        df.where(F.length(spec.name) > spec.max_length).select(
-            F.lit(spec.name).alias("column_name"), F.col(spec.name).alias("bad_value")
-        )
-        for spec in contract.columns
-        if spec.max_length is not None and spec.name in df.columns
-    ]
-    return _union(parts, ["column_name", "bad_value"], df)
-
-
 def duplicate_keys(df: DataFrame, contract: TableContract) -> DataFrame:
     """Non-NULL primary key values on more than one row, with row counts."""
     pk = contract.primary_key

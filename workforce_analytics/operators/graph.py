@@ -77,7 +77,8 @@ def collaboration_components(effective: DataFrame, excluded: list[int] | None =
     team.
     """
     excluded = INTERNAL_PROJECTS if excluded is None else excluded
+    checkpoint_root(effective.sparkSession)
     rows = effective.where(F.col("employee_id").isNotNull() & F.col("project_id").isNotNull())
-    nodes = rows.select("employee_id").distinct()
-    edges = rows.where(~F.col("project_id").isin(excluded)).select("employee_id", "project_id").distinct()
+    pairs = rows.select("employee_id", "project_id").distinct().checkpoint()
+    nodes, edges = pairs.select("employee_id"), pairs.where(~F.col("project_id").isin(excluded))
     return connected_components(edges, nodes, "employee_id", "project_id")

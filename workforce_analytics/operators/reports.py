@@ -23,16 +23,6 @@ def project_columns(df: DataFrame, exprs: list[Column | str], names: list[str])
     return df.select(*exprs).toDF(*names)
 
 
-def salaries_with_department(
-    salary_history: DataFrame, employees: DataFrame, departments: DataFrame
-) -> DataFrame:
-    """Salary rows joined to employees, then to departments (inner joins)."""
-    return (
-        salary_history.join(employees.select("employee_id", "department_id"), "employee_id", "inner")
-        .join(departments.select("department_id", "department_name"), "department_id", "inner")
-    )
-
-
 def grouped_average(df: DataFrame, keys: list[str], value: str, scale: int = 4,
                     out_type: str = "decimal(21,4)", value_scale: int = 2) -> DataFrame:
     """Exact mean of a decimal per group, NULLs ignored, rounded half away

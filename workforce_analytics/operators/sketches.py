@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_analytics.operators.latest import TIMESHEET_COLUMNS
+from workforce_analytics.session import checkpoint_root
 
 
 def approx_distinct_employees_per_project(timesheets: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -45,7 +46,7 @@ def heavy_hitter_projects(timesheets: DataFrame, min_share: float = 0.01) -> Dat
     """
     rows = timesheets.where(F.col("project_id").isNotNull())
     counts = rows.groupBy("project_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
     share = F.col("_n") / total
     return counts.select("project_id", share.cast("double").alias("share")).where(F.col("share") >= min_share)
 
@@ -104,18 +105,19 @@ def stratified_sample(
     # Expected candidates k + 6 sqrt(k) + 30 by default: falling short is a
     # >6 sigma event, and a stratum that does fall short takes all its rows.
     bound = F.least(F.lit(1.0), (k + F.sqrt(k) * margin_sigmas + margin_rows) / F.col("_n"))
-    sizes = sizes.select("_s", k.alias("_k"), bound.alias("_bound"))
+    checkpoint_root(df.sparkSession)
+    sizes = sizes.select("_s", k.alias("_k"), bound.alias("_bound")).checkpoint()
 
     with_bound = keyed.join(sizes, "_s", "inner")
-    # Strata whose candidates would fall short of k take all their rows.
+    candidates = with_bound.where(F.col("_u") < F.col("_bound")).checkpoint()
+    # Strata whose candidates fall short of k take all their rows, which needs another look at the input.
     short = (
-        with_bound.where(F.col("_u") < F.col("_bound")).groupBy("_s").agg(F.count(F.lit(1)).alias("_c"))
-        .join(sizes, "_s", "right").where(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k"))
-        .select("_s", F.lit(True).alias("_short"))
-    )
-    candidates = with_bound.join(short, "_s", "left").where(
-        (F.col("_u") < F.col("_bound")) | F.col("_short").isNotNull()
+        candidates.groupBy("_s").agg(F.count(F.lit(1)).alias("_c"))
+        .join(sizes, "_s", "right").where(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k")).select("_s")
     )
+    if not short.isEmpty():
+        rest = with_bound.where(F.col("_u") >= F.col("_bound")).join(short, "_s", "left_semi")
+        candidates = candidates.unionByName(rest)
     # Each fine bucket is ranked on its own; running counts over a stratum's
     # buckets turn those ranks into positions within the stratum.
     per_bucket = candidates.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_bn"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce_analytics.operators import checks, costs, employees as emp, reports, salary, timesheets as ts
+from workforce_analytics.operators import checks, costs, employees as emp, records, reports, salary, timesheets as ts
 from workforce_analytics.operators.asof import salary_intervals
 from workforce_analytics.operators.latest import current_employees, effective_timesheets, present_salaries
 from workforce_analytics.sources.extracts import RAW_SCHEMAS, Extracts
@@ -216,6 +216,15 @@ def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.data_quality_scorecard(_hr_tables(spark, data_dir))
 
 
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.month_close_restatement(_x(spark, data_dir).timesheets)
+
+
+def employee_record_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = _x(spark, data_dir)
+    return records.employee_records(x.employees, x.salary_history, x.timesheets)
+
+
 # Reference SQL (DuckDB dialect, over the raw extracts registered as views
 # under their table names) stating what several jobs above return.  Tests
 # compare each job with its statement.
@@ -580,3 +589,26 @@ DATA_QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(
     for table in HR_TABLE_NAMES
     for field in RAW_SCHEMAS[table].fields
 )
+
+# Every month's state is built anew from the rows submitted before its close.
+MONTH_CLOSE_RESTATEMENT_SQL = """
+WITH months AS (SELECT DISTINCT CAST(date_trunc('month', work_date) AS DATE) AS month FROM timesheets
+                WHERE work_date IS NOT NULL),
+states AS (
+  SELECT m.month, t.* FROM months m JOIN timesheets t
+    ON epoch_us(t.submitted_at) < epoch_us(CAST(m.month + INTERVAL 1 MONTH + INTERVAL 7 DAY AS TIMESTAMP))
+  UNION ALL SELECT NULL, t.* FROM timesheets t),
+effective AS (
+  SELECT * FROM states WHERE timesheet_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY month, timesheet_id ORDER BY submitted_at DESC, hours_worked DESC NULLS LAST,
+          project_id DESC NULLS LAST, employee_id DESC NULLS LAST, work_date DESC NULLS LAST) = 1)
+SELECT project_id, CAST(date_trunc('month', work_date) AS DATE) AS month,
+       count(*) FILTER (month IS NOT NULL) AS entries_at_close,
+       coalesce(sum(hours_worked) FILTER (month IS NOT NULL), 0) AS hours_at_close,
+       count(*) FILTER (month IS NULL) AS entries_now,
+       coalesce(sum(hours_worked) FILTER (month IS NULL), 0) AS hours_now
+FROM effective
+WHERE work_date IS NOT NULL AND hours_worked IS NOT NULL
+  AND (month IS NULL OR month = date_trunc('month', work_date))
+GROUP BY project_id, date_trunc('month', work_date)
+"""

@@ -8,9 +8,12 @@ Each function takes a session and the folder holding the extracts
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workforce_analytics.operators import catalog, scripts
+from workforce_analytics.session import fresh_work_dir
 from workforce_analytics.sources.extracts import Extracts
+from workforce_analytics.sources.files import read_manifest_files, read_script_files, write_text_files
 
 
 def _x(spark: SparkSession, data_dir: str) -> Extracts:
@@ -97,9 +100,25 @@ def script_statement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return scripts.script_statement_stats(_x(spark, data_dir).sql_scripts)
 
 
-def release_deploy_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_deploy_plan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Writes each release's statements in run order to ``out/plan`` and, beside
+    them, the manifest lines without a script to ``out/missing``; returns the plan."""
+    out = out or fresh_work_dir(spark, "deploy-plan")
     x = _x(spark, data_dir)
-    return scripts.release_deploy_plan(x.release_manifests, x.sql_scripts)
+    scripts.missing_scripts(x.release_manifests, x.sql_scripts).write.parquet(f"{out}/missing")
+    scripts.release_deploy_plan(x.release_manifests, x.sql_scripts).write.parquet(f"{out}/plan")
+    return spark.read.parquet(f"{out}/plan")
+
+
+def bundle_release_files(spark: SparkSession, notes: str, script_root: str, out: str) -> DataFrame:
+    """One SQL file per release under ``out/files``, from folders of release notes
+    and scripts; returns the bundles with the paths that have no script."""
+    found = scripts.release_bundles(read_manifest_files(spark, notes), read_script_files(spark, script_root))
+    found.write.parquet(f"{out}/bundles")
+    bundles = spark.read.parquet(f"{out}/bundles")
+    files = bundles.select(F.concat("release_id", F.lit(".sql")).alias("path"), "bundle_sql")
+    write_text_files(files, f"{out}/files", "path", "bundle_sql").write.parquet(f"{out}/written")
+    return bundles
 
 
 def script_object_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,40 +37,54 @@ def load_hr_warehouse(spark: SparkSession, data_dir: str, schema: str | None = N
     return wh.load_warehouse(spark, schema, tables)
 
 
-# Current-employee table: immutable snapshots v000001, v000002, ... under
-# one folder; readers take the newest complete one.
+# Current-employee table: employees are dealt to buckets by a hash of their id.
+# data/v000002/bucket=7 holds bucket 7 as the second upsert left it, and
+# versions/v000002 lists the newest folder of every bucket.  Nothing written is
+# changed later; readers take the newest complete list.
 
-def _snapshots(spark: SparkSession, table_path: str) -> list[str]:
-    return [
-        name for name in list_subfolders(spark, table_path)
-        if name.startswith("v") and path_exists(spark, f"{table_path}/{name}/_SUCCESS")
-    ]
+VERSION_SCHEMA = "bucket int, version int, buckets int"
+
+
+def _bucket_versions(spark: SparkSession, table_path: str) -> list[Row]:
+    lists = [n for n in list_subfolders(spark, f"{table_path}/versions")
+             if path_exists(spark, f"{table_path}/versions/{n}/_SUCCESS")]
+    return spark.read.schema(VERSION_SCHEMA).parquet(f"{table_path}/versions/{lists[-1]}").collect() if lists else []
+
+
+def _read_buckets(spark: SparkSession, table_path: str, places: list[Row]) -> DataFrame | None:
+    paths = [f"{table_path}/data/v{p.version:06d}/bucket={p.bucket}" for p in places]
+    return spark.read.schema(RAW_SCHEMAS["employees"]).parquet(*paths) if paths else None
 
 
 def read_current_employees(spark: SparkSession, table_path: str) -> DataFrame | None:
-    versions = _snapshots(spark, table_path)
-    if not versions:
-        return None
-    schema = T.StructType([f for f in RAW_SCHEMAS["employees"].fields])
-    return spark.read.schema(schema).parquet(f"{table_path}/{versions[-1]}")
+    """The current table, or None before the first upsert."""
+    return _read_buckets(spark, table_path, _bucket_versions(spark, table_path))
 
 
-def upsert_current_employees(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
+def upsert_current_employees(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = 64) -> DataFrame | None:
     """Merge a batch of employee versions into the current table.
 
     Changed ids are updated, new ids inserted, ids missing from the batch
-    kept.  The merge is written as a new snapshot, so readers never see a
-    half-written table and a failed run leaves the previous snapshot.
-    Re-running a batch writes an equal snapshot.
+    kept.  Only buckets in which a row changes are written, so re-running a
+    batch writes nothing.  Readers never see a half-written table, and a
+    failed run leaves the previous one.  ``buckets`` counts for a new table.
     """
-    current = read_current_employees(spark, table_path)
+    places = _bucket_versions(spark, table_path)
+    buckets = places[0].buckets if places else buckets
+    bucket = F.pmod(F.hash("employee_id"), F.lit(buckets)).alias("bucket")
+    touched = {r.bucket for r in batch.select(bucket).distinct().collect()}
+    current = _read_buckets(spark, table_path, [p for p in places if p.bucket in touched])
     merged = merge_employee_versions(current, batch)
-    # Number past every snapshot folder, complete or not: a folder left
-    # half-written by a failed run is skipped, never reused.
-    taken = [int(name[1:]) for name in list_subfolders(spark, table_path)
-             if name.startswith("v") and name[1:].isdigit()]
-    target = f"{table_path}/v{max(taken, default=0) + 1:06d}"
-    merged.write.mode("errorifexists").parquet(target)
+    if current is not None:
+        touched = {r.bucket for r in merged.exceptAll(current.select(*merged.columns)).select(bucket).distinct().collect()}
+    if touched:
+        # Number past every folder, complete or not: one left by a failed run is never reused.
+        version = max([int(n[1:]) for n in list_subfolders(spark, f"{table_path}/data")], default=0) + 1
+        changed = merged.select("*", bucket).where(F.col("bucket").isin(sorted(touched)))
+        changed.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{table_path}/data/v{version:06d}")
+        places = [(p.bucket, p.version, buckets) for p in places if p.bucket not in touched]
+        places += [(b, version, buckets) for b in sorted(touched)]
+        spark.createDataFrame(places, VERSION_SCHEMA).coalesce(1).write.parquet(f"{table_path}/versions/v{version:06d}")
     return read_current_employees(spark, table_path)
 
 
@@ -85,12 +99,12 @@ def export_partitioned_by_month(effective: DataFrame, out: str) -> DataFrame:
     """Write entries partitioned by ``work_month`` ('YYYY-MM', NULL in its
     own partition).  Re-running replaces only the months it writes.
 
-    Rows are range-partitioned by month and id before the write, so a busy
-    month spreads over several tasks and each task writes few months.
+    Rows are dealt by month before the write; months too large for one task
+    are split, and small ones share a task.
     """
     rows = effective.withColumn("work_month", F.date_format("work_date", "yyyy-MM"))
     (
-        rows.repartitionByRange("work_month", "timesheet_id")
+        rows.hint("rebalance", F.col("work_month"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("work_month")

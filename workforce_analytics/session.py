@@ -8,12 +8,13 @@ gets a private folder of its own, which is how tests run.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from workforce_analytics.sources.files import make_folder
+
 # Settings every job relies on: UTC calendar days, adaptive execution with
 # skew-join splitting and partition coalescing, and no web UI.
 DEFAULT_CONF = {
@@ -96,6 +97,5 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    make_folder(spark, path)
     return path

@@ -8,11 +8,11 @@ batches through ``mapInPandas``), never through the driver.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.text import strip_whitespace
@@ -55,14 +55,22 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def _arrow_fs(root: str):
-    from pyarrow import fs as pafs
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` on the store where Spark would look for it, as a URI that Arrow understands."""
+    fs, jpath = _fs_and_path(spark, path)
+    scheme, rest = fs.makeQualified(jpath).toString().split(":", 1)
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return f"{scheme}:{rest}" if rest.startswith("//") else f"{scheme}://{rest}"
+
 
-    if "://" in root:
-        filesystem, base = pafs.FileSystem.from_uri(root)
-    else:
-        filesystem, base = pafs.LocalFileSystem(), os.path.abspath(root)
-    return filesystem, base.rstrip("/")
+def inside_folder(path: str) -> str:
+    """``path`` with the parts ``.``, ``..`` and the empty one encoded, so that it cannot leave its folder."""
+    return "/".join(part.replace(".", "%2E") or "%00" if part in ("", ".", "..") else part for part in path.split("/"))
 
 
 def write_text_files(df: DataFrame, root: str, path_col: str = "path", text_col: str = "text") -> DataFrame:
@@ -70,16 +78,18 @@ def write_text_files(df: DataFrame, root: str, path_col: str = "path", text_col:
 
     Returns ``(path, bytes)`` per written file, lazily: the files are written
     when that result is evaluated.  Rewriting a file with the same text is
-    harmless, so a retried task leaves the same files.
+    harmless, so a retried task leaves the same files.  Names that would lead
+    out of ``root`` are encoded (see :func:`inside_folder`).
     """
+    uri = arrow_uri(df.sparkSession, root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _arrow_fs(root)
+        filesystem, base = pafs.FileSystem.from_uri(uri)
         made: set[str] = set()
         for batch in batches:
             sizes = []
             for rel, text in zip(batch[path_col], batch[text_col]):
-                target = f"{base}/{rel}"
+                target = f"{base}/{inside_folder(rel)}"
                 parent = target.rsplit("/", 1)[0]
                 if parent not in made:
                     filesystem.create_dir(parent, recursive=True)
@@ -93,44 +103,48 @@ def write_text_files(df: DataFrame, root: str, path_col: str = "path", text_col:
     return df.select(path_col, text_col).mapInPandas(write, "path string, bytes long")
 
 
-def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
+def read_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every text file under ``root`` as ``(path, text)``, with the path below it; line ends become LF.
+
+    Spark's readers leave out files without any bytes; those come from the file
+    listing, with an empty text.  Names starting with '_' or '.' are not read.
+    """
+    fs, jpath = _fs_and_path(spark, root)
+    skipped = len(fs.makeQualified(jpath).toUri().getPath()) + 2
+
+    def below_root(uri: Column) -> Column:
+        path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^[\w+.-]+:(//[^/]*)?(?=/)", "")
+        return F.substring(path, F.lit(skipped), F.length(path))
+
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    texts = files.select(
+        below_root(F.col("_metadata.file_path")).alias("path"), F.regexp_replace("value", "\r\n?", "\n").alias("text"))
+    listed = spark.createDataFrame([(f,) for f in files.inputFiles()], "uri string").select(below_root(F.col("uri")).alias("path"))
+    # Their paths alone, without reading the texts again.
+    filled = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select(
+        below_root(F.col("_metadata.file_path")).alias("path"))
+    return texts.unionByName(listed.join(filled, "path", "left_anti").withColumn("text", F.lit("")))
+
+
+def read_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """Release note files as manifest rows ``(release_id, line_no, line)``.
 
-    Each file is one release, named by its file name; lines keep their
-    order, carriage returns are removed, and every line (blank ones too)
-    becomes a row.  ``path`` may be a folder or a glob.
+    Each file is one release, named by its path below ``root``; lines keep their
+    order and every line (blank ones too) becomes a row.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("release_id"),
-        F.regexp_replace("value", "\r\n?", "\n").alias("_text"),
-    )
-    lines = files.select("release_id", F.posexplode(F.split("_text", "\n", -1)).alias("_pos", "line"))
+    lines = read_texts(spark, root).select(
+        F.col("path").alias("release_id"), F.posexplode(F.split("text", "\n", -1)).alias("_pos", "line"))
     return lines.select("release_id", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def read_manifest_paths(spark: SparkSession, path: str) -> DataFrame:
+def read_manifest_paths(spark: SparkSession, root: str) -> DataFrame:
     """Release note files as ordered, stripped, non-blank path lists."""
-    rows = read_manifest_files(spark, path).select(
+    rows = read_manifest_files(spark, root).select(
         "release_id", "line_no", strip_whitespace(F.col("line")).alias("path")
     )
     return rows.where(F.length("path") > 0)
 
 
 def read_script_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` as ``(path, body)``, path relative to root.
-
-    Files are read whole; CRLF line ends become LF.  Spark's file readers
-    skip empty files and names starting with '_' or '.', so those count as
-    missing scripts.
-    """
-    base = root.rstrip("/")
-    df = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_extract(full, r"^.*?" + _regex_escape(base.split("://")[-1]) + r"/(.*)$", 1)
-    return df.select(rel.alias("path"), F.regexp_replace("value", "\r\n", "\n").alias("body"))
-
-
-def _regex_escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+    """Every script under ``root`` as ``(path, body)``, blank files included."""
+    return read_texts(spark, root).withColumnRenamed("text", "body")

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from workforce_analytics.functions.dates import week_start
 from workforce_analytics.operators.latest import TIMESHEET_COLUMNS
 from workforce_analytics.sources.extracts import RAW_SCHEMAS
-from workforce_analytics.sources.files import delete_path, path_exists, rename_path
+from workforce_analytics.sources.files import delete_path, list_subfolders, path_exists, rename_path
 
 TIMESHEET_SCHEMA: T.StructType = RAW_SCHEMAS["timesheets"]
 _WITH_BATCH_ID = T.StructType(list(TIMESHEET_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
@@ -68,7 +68,7 @@ def start_first_submissions(
         .withColumn("_batch_time", F.current_timestamp())  # fixed per micro-batch, kept on replay
     )
     firsts = rows.groupBy("timesheet_id").agg(
-        F.min(F.struct(first_submission_key(), *[F.col(c) for c in TIMESHEET_COLUMNS[1:]])).alias("_first"),
+        F.min(first_submission_key()).alias("_first"),
         F.min("_batch_time").alias("_seen_first"),
         F.max("_batch_time").alias("_seen_last"),
     )
@@ -141,17 +141,53 @@ def start_running_totals(
     return query.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_running_totals(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """Latest totals per key: the row of the newest batch that updated it."""
-    if not path_exists(spark, table_path):
+def _batch_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(int(n[len(prefix):]) for n in list_subfolders(spark, folder) if n.startswith(prefix))
+
+
+def read_running_totals(
+    spark: SparkSession, table_path: str, keys: list[str], last_batch: int | None = None
+) -> DataFrame:
+    """Latest totals per key: the row of the newest batch that updated it.
+
+    Reads the newest compacted base, if there is one, and the batches after it,
+    up to ``last_batch`` if that is given.
+    """
+    bases = _batch_numbers(spark, f"{table_path}/base", "upto=")
+    upto = bases[-1] if bases else -1
+    batches = [n for n in _batch_numbers(spark, table_path, "batch_id=") if n > upto and (last_batch is None or n <= last_batch)]
+    if not bases and not batches:
         raise FileNotFoundError(table_path)
-    rows = spark.read.parquet(table_path)
+    parts = []
+    if bases:
+        parts.append(spark.read.parquet(f"{table_path}/base/upto={upto}").withColumn("batch_id", F.lit(upto)))
+    if batches:
+        paths = [f"{table_path}/batch_id={n}" for n in batches]
+        parts.append(spark.read.option("basePath", table_path).parquet(*paths))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     # The newest version wins; versions merge per task before the shuffle.
     latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_running_totals(spark: SparkSession, table_path: str, keys: list[str]) -> None:
+    """Fold all batches but the newest, which may still run again, into one base.
+
+    Readers then skip the folded batches; their folders stay, for the owner's
+    retention rules to remove.
+    """
+    batches = _batch_numbers(spark, table_path, "batch_id=")[:-1]
+    bases = _batch_numbers(spark, f"{table_path}/base", "upto=")
+    new = [n for n in batches if not bases or n > bases[-1]]
+    if not new:
+        return
+    staging = f"{table_path}/_staging/{uuid.uuid4().hex}"
+    read_running_totals(spark, table_path, keys, new[-1]).write.parquet(staging)
+    if not rename_path(spark, staging, f"{table_path}/base/upto={new[-1]}"):
+        delete_path(spark, staging)
+
+
 def start_incremental_append(
     stream: DataFrame, checkpoint: str, target_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
