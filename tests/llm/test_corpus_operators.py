@@ -79,8 +79,8 @@ def test_links_join_exactly_the_close_fingerprints(spark, bucket_limit):
     values = {int(s) for s in seeds}
     for s in seeds.tolist():
         for _ in range(6):
-            for b in rng.integers(0, 63, rng.integers(1, 7)).tolist():
-                s ^= 1 << b
+            for b in rng.integers(0, 64, rng.integers(1, 7)).tolist():
+                s ^= 1 << b if b < 63 else -(1 << 63)
             values.add(s)
     nodes = dict(enumerate(sorted(values)))
     table = spark.createDataFrame([(v, k) for k, v in nodes.items()], "value long, node long")

@@ -78,6 +78,8 @@ def _bucket_masks(blocks: int, distance: int) -> list[int]:
 
 def _close_groups(values: np.ndarray, distance: int) -> np.ndarray:
     """For each value the index of the first member of its group, groups being chains of close values."""
+    # Unsigned: bitwise_count takes the absolute value of a signed number first.
+    values = values.view(np.uint64)
     group = np.arange(len(values))
     for value in values:
         met = np.unique(group[np.bitwise_count(values ^ value) <= distance])
