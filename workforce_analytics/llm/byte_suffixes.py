@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,45 +167,58 @@ def remove_earlier_strings(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
     known = texts.where("doc_id IS NOT NULL")
 
+    @F.pandas_udf("binary")
+    def compressed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for texts in batches:
+            yield texts.map(packer.compress)
+
     def names(data: bytes) -> np.ndarray:
         return Strings(data).names
 
-    def runs(data: bytes, shared) -> np.ndarray:
-        strings = Strings(data)
+    def runs(packed: bytes, shared) -> np.ndarray:
+        strings = Strings(zstandard.decompress(packed))
         return strings.compare()[1][np.isin(strings.names, _as_buckets(shared))]
 
-    def unsettled(data: bytes, shared, settled) -> np.ndarray:
-        strings = Strings(data)
+    def unsettled(packed: bytes, shared, settled) -> np.ndarray:
+        strings = Strings(zstandard.decompress(packed))
         shared = np.isin(strings.names, _as_buckets(shared))
         if settled is None:
             return strings.names[shared]
         return strings.names[shared & ~np.isin(strings.compare()[1], _as_buckets(settled))]
 
-    def ends(data: bytes, settled, contested) -> np.ndarray:
-        strings = Strings(data)
+    def ends(packed: bytes, settled, contested) -> np.ndarray:
+        strings = Strings(zstandard.decompress(packed))
         single, run = strings.compare()
         chosen = np.isin(strings.names, _as_buckets(contested)) & ~np.isin(run, _as_buckets(settled))
         return single[np.repeat(chosen, strings.sizes())]
 
-    @F.pandas_udf("kept binary, removed array<struct<start: int, length: int>>")
+    @F.pandas_udf("n_bytes long, kept binary, removed array<struct<start: int, length: int>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for columns in batches:
-            rows = [_cut(*row) for row in zip(*columns)]
-            yield pd.DataFrame(rows, columns=["kept", "removed"])
+            rows = []
+            for packed, settled, single in zip(*columns):
+                data = zstandard.decompress(packed)
+                rows.append((len(data), *_cut(data, settled, single)))
+            yield pd.DataFrame(rows, columns=["n_bytes", "kept", "removed"])
 
     # Every step joins the same columns of the documents, so their shuffle is made once and reused.
-    shared = known.join(_held_elsewhere(known, names, False, "shared"), "doc_id")
+    # It is most of what lies on disk, so texts travel compressed.
+    packed = known.select("doc_id", compressed("data").alias("packed"))
+    shared = packed.join(_held_elsewhere(known, names, False, "shared"), "doc_id")
     settled = _held_elsewhere(shared, runs, True, "settled")
     left = shared.join(settled, "doc_id", "left")
     contested = _held_elsewhere(left, unsettled, False, "contested")
-    open_runs = known.join(settled, "doc_id", "left").join(contested, "doc_id")
+    open_runs = packed.join(settled, "doc_id", "left").join(contested, "doc_id")
     single = _held_elsewhere(open_runs, ends, True, "single")
     nothing = F.lit(None).cast("array<bigint>")
     return (
-        known.join(settled, "doc_id", "left").join(single, "doc_id", "left")
-        .unionByName(texts.where("doc_id IS NULL").select("*", nothing.alias("settled"), nothing.alias("single")))
-        .select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "settled", "single").alias("cut"))
-        .select("doc_id", "n_bytes", "cut.*")
+        packed.join(settled, "doc_id", "left").join(single, "doc_id", "left")
+        .unionByName(texts.where("doc_id IS NULL").select(
+            "doc_id", compressed("data").alias("packed"), nothing.alias("settled"), nothing.alias("single")
+        ))
+        .select("doc_id", cut("packed", "settled", "single").alias("cut"))
+        .select("doc_id", "cut.*")
     )
 
 
