@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce_analytics.functions.definitions import declared_columns
 from workforce_analytics.functions.text import normalize_terminator, strip_whitespace, uppercase_keywords
 
 # Schemas every database has that hold no user objects.
@@ -94,6 +95,19 @@ def drop_table_statements(objects: DataFrame) -> DataFrame:
     )
 
 
+def table_column_dictionary(objects: DataFrame) -> DataFrame:
+    """Every column of every base table, read from the stored definitions.
+
+    Returns ``(database_name, schema_name, table_name, position, column_name,
+    data_type, nullable, in_primary_key, references_table)``.  Repeated rows
+    count once; tables without a definition or a column list give no rows.
+    """
+    tables = objects.where((F.col("object_type") == "BASE TABLE") & F.col("ddl").isNotNull()).distinct()
+    return tables.select(
+        *SCHEMA_KEYS, F.col("object_name").alias("table_name"), F.explode(declared_columns(F.col("ddl"))).alias("column")
+    ).select(*SCHEMA_KEYS, "table_name", "column.*")
+
+
 def schema_object_summary(schemata: DataFrame, objects: DataFrame) -> DataFrame:
     """Base tables, views and procedures per user schema, zero when none."""
     counts = objects.groupBy(*SCHEMA_KEYS).agg(

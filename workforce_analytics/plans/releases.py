@@ -49,6 +49,10 @@ def drop_table_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.drop_table_statements(_x(spark, data_dir).catalog_objects)
 
 
+def table_column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.table_column_dictionary(_x(spark, data_dir).catalog_objects)
+
+
 def normalize_ddl_terminators(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.normalize_ddl_terminators(_x(spark, data_dir).catalog_objects)
 
