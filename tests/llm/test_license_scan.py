@@ -29,3 +29,20 @@ def test_size_bounds_lose_no_match():
         exact = max(2 * (grams & t).total() / (grams.total() + n) for _, t, n, *_ in known.all)
         found = known.best(run)
         assert (found[0] if found else 0) == (exact if exact >= known.least else 0)
+
+
+def test_full_texts_and_headers_are_found_inside_longer_documents():
+    known = license_scan.Templates()
+    prose = "Some words about the weather. More words here, and nothing else. " * 40
+    for name, text in license_scan.ALL_TEMPLATES:
+        found = known.scan(f"{prose}\nCopyright (c) 2020 A. Writer\n\n{text}\n\n{prose}")
+        assert [n["license"] for n in found] == [name]
+        assert len(found[0]["notice"].split()) > 0.9 * len(text.split())
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0",
+            "EPL-2.0", "MPL-2.0", "Unlicense"} <= {name for name, _ in license_scan.FULL_TEXTS}
+
+
+def test_neighbouring_notices_are_told_apart():
+    texts = dict(license_scan.FULL_TEXTS)
+    found = license_scan.Templates().scan("\n\n".join([texts["MIT"], "Released under the MIT License.", texts["ISC"], texts["MIT"]]))
+    assert [n["license"] for n in found] == ["MIT", "MIT", "ISC", "MIT"]
