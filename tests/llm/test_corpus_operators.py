@@ -126,6 +126,20 @@ def test_spans_match_a_plain_search(spark):
     assert {r["doc_id"]: r["text"] for r in got} == expected
 
 
+def test_long_sentences_are_cut_alike_behind_any_lead_in():
+    def words(seed, n):
+        return prose(seed, n).replace(".", "").split()
+
+    for seed in range(40):
+        passage, spans = words(seed, 50), []
+        for lead in range(16):
+            text = " ".join([*words(1000 + 16 * seed + lead, 15)[:lead], *passage, *words(5000 + 16 * seed + lead, 20)])
+            pieces = sentence_spans.split_sentences(text)
+            assert "".join(pieces) == text and max(len(p.split()) for p in pieces) <= sentence_spans.SENTENCE_WORDS
+            spans.append(set(sentence_spans.span_hashes(pieces).tolist()))
+        assert all(spans[0] & other for other in spans[1:])
+
+
 def test_sentences_join_back_to_the_text():
     for text in ["", "\n", " a", "A b.  C d!\n\nE?", "x " * 50, "一。二！三", "...", "\n\n a.\tb."]:
         assert "".join(sentence_spans.split_sentences(text)) == text

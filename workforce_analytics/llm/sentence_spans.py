@@ -4,8 +4,9 @@ Texts are cut into sentences, and every run of ``SPAN_SENTENCES`` consecutive
 sentences is hashed.  A run seen in an earlier document (smaller ``doc_id``),
 or earlier in the same document, marks all its sentences for removal; the
 first occurrence always stays.  Sentences longer than ``SENTENCE_WORDS``
-words count as several, so a passage of a few long sentences still holds
-whole runs.
+words count as several.  They are cut where the words themselves decide, so a
+passage is cut alike wherever in a sentence it stands, and about 50 words in
+common hold a whole run.
 """
 
 from __future__ import annotations
@@ -23,15 +24,47 @@ from pyspark.sql import types as T
 from workforce_analytics.session import checkpoint_root
 
 SPAN_SENTENCES = 3
-SENTENCE_WORDS = 16
+SENTENCE_WORDS = 10
+# A long sentence is cut before each word whose hash is the least among this many words on either side.
+CUT_REACH = 3
 
 # White space after a sentence end, or any line end.
 _BREAK = re.compile(r"((?<=[.!?])\s+|(?<=[。！？])\s*|\n\s*)")
-_PIECE = re.compile(r"\s*(?:\S+\s*){1,%d}" % SENTENCE_WORDS)
+_WORD = re.compile(r"\s*\S+\s*")
 # Odd 64-bit factors that make a run's hash depend on the order of its sentences.
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(16)], dtype=np.uint64)
 
 
+def _pieces(sentence: str) -> list[str]:
+    """A long sentence in pieces of up to ``SENTENCE_WORDS`` words.
+
+    Stretches still too long are cut before the word of least hash that keeps to the sizes.
+    """
+    words = _WORD.findall(sentence)
+    if len(words) <= SENTENCE_WORDS:
+        return [sentence]
+    hashes = [xxhash.xxh64_intdigest(w) for w in sentence.lower().split()]
+    cuts, at = [0], CUT_REACH
+    while at < len(words) - CUT_REACH:
+        ahead = hashes[at:at + CUT_REACH + 1]
+        least = min(ahead)
+        if ahead[0] != least:
+            at += ahead.index(least)
+        elif least < min(hashes[at - CUT_REACH:at]):
+            cuts.append(at)
+            at += CUT_REACH + 1
+        else:
+            at += 1
+    bounds = []
+    for start, stop in zip(cuts, [*cuts[1:], len(words)]):
+        bounds.append(start)
+        while stop - start > SENTENCE_WORDS:
+            ahead = hashes[start + CUT_REACH:min(start + SENTENCE_WORDS, stop - CUT_REACH) + 1]
+            start += CUT_REACH + ahead.index(min(ahead))
+            bounds.append(start)
+    return ["".join(words[a:b]) for a, b in zip(bounds, [*bounds[1:], len(words)])]
+
+
 def split_sentences(text: str) -> list[str]:
     """Sentences with the white space after them; joined, they give the text back."""
     parts = _BREAK.split(text)
@@ -46,7 +79,7 @@ def split_sentences(text: str) -> list[str]:
         elif sentence.count(" ") < SENTENCE_WORDS:
             out.append(whole)
         else:
-            out.extend(_PIECE.findall(whole))
+            out.extend(_pieces(whole))
     return out
 
 
