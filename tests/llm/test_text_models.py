@@ -104,6 +104,14 @@ def test_attention_finds_the_bad_passage(spark):
     assert all(0 <= r[0] <= 1 for r in odd.select(passage_attention.quality_score(model)).collect())
 
 
+def test_passages_keep_their_size_in_long_texts():
+    bad = "zz " * passage_attention.PASSAGE_WORDS
+    plain = "some plain words " * passage_attention.PASSAGE_WORDS
+    short, long = (passage_attention.encode_passages(plain * n + bad + plain * n) for n in (1, 200))
+    assert len(long) == 1201 and (long[600] == short[3]).all()
+    assert len(passage_attention.encode_passages(plain * 200, 64)) == 64
+
+
 def test_attention_fits_a_few_documents():
     rng = np.random.default_rng(3)
     bags = [rng.random((n, passage_attention.FEATURES), dtype=np.float32) for n in (1, 4, 2, 7)]
