@@ -52,7 +52,8 @@ def plain_signatures(text):
     words = re.findall(r"\w+", (text or "").lower())
     found = set()
     for k, anchor in enumerate(["", *words]):
-        if not anchor or anchor in spot_signatures.ANCHORS:
+        before = words[max(k - 1 - spot_signatures.ANCHOR_REACH, 0):max(k - 1, 0)]
+        if not anchor or anchor in spot_signatures.ANCHORS or spot_signatures.ANCHORS.isdisjoint(before):
             chain = [w for w in words[k:] if w not in spot_signatures.ANCHORS][:2]
             found |= {(anchor, *chain)} if chain else set()
     return found or ({tuple(words)} if words else set())
@@ -75,6 +76,16 @@ def test_signature_likeness_is_the_jaccard_index(spark):
             assert row["likeness"][0] == 1 and row["fingerprints"][0] == row["fingerprints"][1]
 
 
+def test_texts_without_common_words_are_told_apart():
+    hashes = spot_signatures.WordHashes()
+    # Made-up word lists that share their first two words.
+    for start, word in (("alpha beta", "w{}"), ("один два", "слово{}")):
+        texts = [" ".join([start, *[word.format(100 * k + i) for i in range(n)]]) for k, n in enumerate((1, 1, 3, 60, 60))]
+        found = [spot_signatures.signatures(t, hashes) for t in texts]
+        assert len({spot_signatures.fingerprint(f) for f in found}) == len(texts)
+        assert spot_signatures.likeness(found[3], found[4]) < 0.1
+
+
 def test_pruning_never_hides_a_likeness_above_the_bound():
     rng = np.random.default_rng(1)
     for _ in range(300):

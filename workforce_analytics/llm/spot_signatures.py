@@ -2,7 +2,9 @@
 
 A signature is a common word (the anchor) with the next few content words
 after it.  Anchors occur all over running prose and hardly in menus or other
-boilerplate, so the set of a text's signatures follows its prose.  Two sets
+boilerplate, so the set of a text's signatures follows its prose.  Where no
+common word is near, as in other languages and word lists, every word is an
+anchor, so no long part of a text goes without signatures.  Two sets
 are compared by their Jaccard index.  Sets fall into partitions by their
 length: the index cannot exceed the ratio of the lengths, so sets from
 partitions too far apart are not compared.
@@ -21,6 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHAIN_WORDS = 2
+# A word with no common word among this many before it is an anchor itself.
+ANCHOR_REACH = 8
 # Likeness below this counts as none, which lets most unlike pairs go uncompared.
 LEAST_LIKENESS = 0.01
 CACHED_WORDS = 100_000
@@ -38,7 +42,7 @@ _ORDER = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(8)], d
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, odd for anchors and even for content words; bounded in size."""
+    """64-bit hashes of words, odd for common words and even for content words; bounded in size."""
 
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
@@ -57,9 +61,14 @@ def signatures(text: str | None, hashes: WordHashes, chain: int = CHAIN_WORDS) -
     if not words:
         return np.zeros(0, dtype=np.uint64)
     values = np.array([1, *[hashes[w] for w in words]], dtype=np.uint64)
-    anchors = np.flatnonzero(values & np.uint64(1))
-    content = np.flatnonzero(~values & np.uint64(1))
-    following = np.searchsorted(content, anchors)
+    common = (values & np.uint64(1)).astype(bool)
+    places = np.arange(len(values))
+    # Place of the last common word so far; the start of the text is none.
+    last = np.where(common, places, -ANCHOR_REACH)
+    last[0] = -ANCHOR_REACH
+    anchors = np.flatnonzero(common | (places - np.maximum.accumulate(last) > ANCHOR_REACH))
+    content = np.flatnonzero(~common)
+    following = np.searchsorted(content, anchors, side="right")
     after = np.concatenate([values[content], np.zeros(chain, dtype=np.uint64)])
     total = values[anchors] * _ORDER[0]
     for k in range(chain):
