@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce_analytics.llm import bpe, byte_suffixes, decontamination, license_scan, passage_attention, sentence_spans, simhash, toxicity
+from workforce_analytics.llm import (
+    bpe,
+    byte_suffixes,
+    decontamination,
+    fill_in_middle,
+    filter_audit,
+    license_scan,
+    passage_attention,
+    secret_scan,
+    sentence_spans,
+    simhash,
+    toxicity,
+)
 
 # Rank file of the multilingual byte-level vocabulary, in the tokenizer folder.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -90,3 +102,36 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, licenses, notices)``: the licences that each document states, and the notices themselves."""
     found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes at each step of every order of running them, per language."""
+    failed = filter_audit.failed_filters(read_table(spark, data_dir, "documents"))
+    return filter_audit.audit_orders(failed, read_table(spark, data_dir, "labels"))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the secrets of known form in each document, and all spans as ``kind:start:end`` lists."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+
+    def count(kind):
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed("known"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill-in-the-middle form of every document, with digests of the result and of the text restored from it."""
+    arranged = fill_in_middle.fill_in_middle("text", fill_in_middle.draws(7, "doc_id"))
+    made = read_table(spark, data_dir, "documents").select("doc_id", arranged.alias("made"))
+    restored = fill_in_middle.restore_text(F.col("made.text"), F.col("made.form"))
+    return made.select(
+        "doc_id", F.col("made.lines").alias("n"), "made.form", "made.prefix_chars", "made.middle_chars",
+        F.col("made.sha256").alias("output_sha256"), restored["sha256"].alias("restored_sha256"),
+    )
