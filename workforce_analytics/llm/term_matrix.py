@@ -2,12 +2,13 @@
 
 1. Tasks cut their documents into shards of about ``SHARD_BYTES`` of text and
    code each shard's words by a dictionary of its own.
-2. The distinct words of all shards become the corpus dictionary.
-3. Each shard's words are looked up there, once per shard and not once per
-   occurrence, and its codes become rows of (word id, count).
+2. The words of these dictionaries are dealt by hash, as one array for each
+   shard and part.  Each part numbers its words, which makes the corpus
+   dictionary.
+3. The numbers go back to the shards, whose codes become rows of (word id, count).
 
-A word that every document holds is looked up once per shard like any
-other, so no key is hot.
+A word travels once per shard that holds it, not once per occurrence, so no
+key is hot.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,26 +36,33 @@ def _list_of(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _shard(number: int, texts: pa.Array, rows: pa.Array) -> list[pa.Array]:
+def _shard(number: int, texts: pa.Array, rows: pa.Array, parts: int) -> list[pa.Array]:
     """Words are parted by ASCII white space; splitting leaves empty strings at the ends of a text, which are no words."""
-    parts = pc.ascii_split_whitespace(texts)
-    words, sizes = parts.flatten(), pc.list_value_length(parts).to_numpy(zero_copy_only=False)
+    pieces = pc.ascii_split_whitespace(texts)
+    words, sizes = pieces.flatten(), pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
     filled = pc.greater(pc.binary_length(words), 0)
     document = np.repeat(np.arange(len(texts)), sizes)[filled.to_numpy(zero_copy_only=False)]
-    coded = words.filter(filled).dictionary_encode()
     lengths = np.bincount(document, minlength=len(texts)).astype(np.int32)
-    return [pa.array([number], pa.int64()), *map(_list_of, (rows, pa.array(lengths), coded.indices, coded.dictionary))]
-
-
-def coded_shards(docs: DataFrame) -> DataFrame:
+    coded = words.filter(filled).dictionary_encode()
+    # The shard's dictionary is put in the order of the parts that its words are dealt to.
+    part = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    ends = np.append(0, np.cumsum(np.bincount(part.astype(np.int64), minlength=parts)))
+    dealt = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), coded.dictionary.take(pa.array(order)))
+    codes = place[coded.indices.to_numpy()]
+    return [pa.array([number], pa.int64()), *map(_list_of, (rows, pa.array(lengths), pa.array(codes), dealt))]
+
+
+def coded_shards(docs: DataFrame, parts: int) -> DataFrame:
     """``(shard, rows, lengths, codes, words)`` from ``(text, row)``.
 
     ``codes`` are the words of all the shard's documents one after another,
-    as places in ``words``; ``lengths`` are the documents' word counts.
+    as places in its dictionary; ``lengths`` are the documents' word counts.
+    ``words`` is that dictionary, as one array for each of ``parts``.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
         number = TaskContext.get().partitionId() * SHARDS_PER_TASK
         for batch in batches:
             texts = pc.fill_null(batch.column(0), "")
@@ -60,22 +70,51 @@ def coded_shards(docs: DataFrame) -> DataFrame:
             cuts = np.flatnonzero(np.diff(sizes // SHARD_BYTES)) + 1
             for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
                 if end > start:
-                    arrays = _shard(number, texts.slice(start, end - start), batch.column(1).slice(start, end - start))
+                    size = end - start
+                    arrays = _shard(number, texts.slice(start, size), batch.column(1).slice(start, size), parts)
                     yield pa.RecordBatch.from_arrays(arrays, ["shard", "rows", "lengths", "codes", "words"])
                     number += 1
 
     schema = T.StructType([
         T.StructField("shard", T.LongType()), T.StructField("rows", T.ArrayType(docs.schema["row"].dataType)),
         T.StructField("lengths", T.ArrayType(T.IntegerType())), T.StructField("codes", T.ArrayType(T.IntegerType())),
-        T.StructField("words", T.ArrayType(T.StringType())),
+        T.StructField("words", T.ArrayType(T.ArrayType(T.StringType()))),
     ])
     return docs.select("text", "row").mapInArrow(split, schema)
 
 
-def _compressed_rows(shard: pa.Table, columns: pa.Table) -> pa.Table:
-    """Sorts each document's word ids and counts equal ones."""
-    columns = columns.sort_by("place")
-    ids = columns["word_id"].to_numpy()[shard["codes"].combine_chunks().flatten().to_numpy()]
+def numbered_words(dealt: DataFrame, parts: int) -> DataFrame:
+    """``(holder, part, numbers, first, added)`` from ``(holder, part, words)``.
+
+    Words of one part are numbered as they come.  ``added`` holds the words
+    that had no number before this row, whose numbers count up from
+    ``first``.  A task keeps the distinct words of its parts and nothing
+    else.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, dict[str, int]] = {}
+        for batch in batches:
+            numbers, firsts, added = [], [], []
+            for part, words in zip(batch.column(1).to_pylist(), batch.column(2)):
+                seen = known.setdefault(part, {})
+                firsts.append(len(seen))
+                words = words.as_py()
+                numbers.append([seen.setdefault(word, len(seen)) for word in words])
+                added.append([word for word, n in zip(words, numbers[-1]) if n >= firsts[-1]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(numbers, pa.list_(pa.int32())), pa.array(firsts, pa.int32()),
+                 pa.array(added, pa.list_(pa.string()))], ["holder", "part", "numbers", "first", "added"])
+
+    return dealt.repartition(parts, "part").mapInArrow(
+        number, "holder long, part int, numbers array<int>, first int, added array<string>")
+
+
+def _compressed_rows(parts: int, shard: pa.Table, columns: pa.Table) -> pa.Table:
+    """Looks up the word ids, sorts those of each document and counts equal ones."""
+    columns = columns.sort_by("part")
+    numbers = columns["numbers"].combine_chunks()
+    part = np.repeat(columns["part"].to_numpy(), pc.list_value_length(numbers).to_numpy())
+    ids = (numbers.flatten().to_numpy() * np.int64(parts) + part)[shard["codes"].combine_chunks().flatten().to_numpy()]
     lengths = shard["lengths"].combine_chunks().flatten().to_numpy()
     document = np.repeat(np.arange(len(lengths)), lengths)
     order = np.lexsort((ids, document))
@@ -95,24 +134,31 @@ def document_terms(docs: DataFrame, row: Column) -> tuple[DataFrame, DataFrame]:
     ``row`` is kept for each document: ``rows[i]`` belongs to the matrix row
     whose entries are ``word_ids`` and ``counts`` from ``starts[i]`` up to
     ``starts[i + 1]``.  Documents need no unique ids.  NULL and blank texts
-    have empty rows.  Word ids are unique, but not consecutive.  Shards and dictionary
-    are stored in the work folder, so texts are read once.
+    have empty rows.  Word ids are unique, but not consecutive.  Shards and
+    dictionary are stored in the work folder: texts are read once, and a
+    repeated task cannot number words anew.
     """
     spark = docs.sparkSession
-    work = fresh_work_dir(spark, "document-terms")
-    coded_shards(docs.select("text", row.alias("row"))).write.parquet(f"{work}/shards")
+    work, parts = fresh_work_dir(spark, "document-terms"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    coded_shards(docs.select("text", row.alias("row")), parts).write.parquet(f"{work}/shards")
     shards = spark.read.parquet(f"{work}/shards")
-    placed = shards.select(F.col("shard").alias("holder"), F.posexplode("words").alias("place", "word"))
-    placed.select("word").distinct().withColumn("word_id", F.monotonically_increasing_id()).write.parquet(f"{work}/words")
-    dictionary = spark.read.parquet(f"{work}/words")
-    columns = placed.join(dictionary, "word").select("holder", "place", "word_id")
+    dealt = shards.select(F.col("shard").alias("holder"), F.posexplode("words").alias("part", "words"))
+    numbered_words(dealt, parts).write.parquet(f"{work}/words")
+    words = spark.read.parquet(f"{work}/words")
+    dictionary = words.select("part", "first", F.posexplode("added").alias("place", "word")).select(
+        "word", ((F.col("first") + F.col("place")).cast("long") * parts + F.col("part")).alias("word_id"))
     coded = shards.select("shard", "rows", "lengths", "codes")
     long_list, int_list = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
     schema = T.StructType([
         coded.schema["shard"], coded.schema["rows"], T.StructField("starts", int_list),
         T.StructField("word_ids", long_list), T.StructField("counts", int_list),
     ])
-    matrix = coded.groupBy("shard").cogroup(columns.groupBy("holder")).applyInArrow(_compressed_rows, schema)
+
+    def compressed(shard: pa.Table, columns: pa.Table) -> pa.Table:
+        return _compressed_rows(parts, shard, columns)
+
+    columns = words.select("holder", "part", "numbers")
+    matrix = coded.groupBy("shard").cogroup(columns.groupBy("holder")).applyInArrow(compressed, schema)
     return matrix, dictionary
 
 
