@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_analytics.llm.term_matrix import document_terms, row_sums
+from workforce_analytics.session import fresh_work_dir
 
 FILTERS = "ABCDE"
 LEAST_WORDS = 100
@@ -42,10 +43,14 @@ def failed_filters(docs: DataFrame) -> DataFrame:
         F.col("text").rlike(MARKUP).alias("D"),
     )
     matrix, _ = document_terms(texts, row)
-    rows = row_sums(matrix).select(
+    # Stored, as both sides of the join below need it.
+    spark = docs.sparkSession
+    path = f"{fresh_work_dir(spark, 'filter-audit')}/rows"
+    row_sums(matrix).select(
         "row.*", (F.col("words") < LEAST_WORDS).alias("A"),
         (100 * F.col("distinct_words") < LEAST_PERCENT_DISTINCT * F.col("words")).alias("B"),
-    )
+    ).write.parquet(path)
+    rows = spark.read.parquet(path)
     # Joined by id as well as text, so a text that a third of all documents share is no hot key.
     firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     judged = rows.join(firsts, ["doc_id", "digest"], "left").withColumn(
