@@ -19,7 +19,7 @@ partially aggregated minimum, never a list of pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_analytics.session import checkpoint_root
@@ -27,8 +27,8 @@ from workforce_analytics.session import checkpoint_root
 # Shared internal projects (general overhead and the like) that link
 # everyone and so are left out of collaboration links by default.
 INTERNAL_PROJECTS = list(range(1001, 1009))
-# Parts that the rows of one label are dealt to when labels are looked up.
-SALTS = 32
+# Parts that the rows of one group or label are dealt to.
+SALTS = 256
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, node: str, group: str) -> DataFrame:
@@ -38,28 +38,27 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str, group: s
     when they share a group.  ``nodes`` lists every node (nodes without
     edges are alone).  Returns ``(node, component_id)``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select(node, group).distinct().checkpoint()
+    checkpoint_root(edges.sparkSession)
+    # A group or a label can hold most nodes.  Its rows are dealt to salts, and
+    # each lookup table has one row for every salt that its key occurs with.
+    salt = F.pmod(F.hash(node), F.lit(SALTS)).alias("_salt")
+    edges = edges.select(node, group).distinct().select(node, group, salt).checkpoint()
     labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     # Labels only ever decrease, so a round changed something exactly when
     # the sum of labels dropped; one aggregation over the checkpointed
     # labels answers that, with no join of old and new labels.
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     while True:
-        group_label = edges.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
-        via_groups = edges.join(group_label, group).groupBy(node).agg(F.min("glabel").alias("nlabel"))
+        salted = edges.join(labels, node).groupBy(group, "_salt").agg(F.min("label").alias("_low"))
+        group_label = salted.select(group, "_salt", F.min("_low").over(Window.partitionBy(group)).alias("glabel"))
+        via_groups = edges.join(group_label, [group, "_salt"]).groupBy(node).agg(F.min("glabel").alias("nlabel"))
         stepped = labels.join(via_groups, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
+            node, salt, F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
         )
-        # Most nodes can share one label, so the labels in use are looked up once and copied to every salt.
-        used = stepped.select(F.col("label").alias("_parent")).distinct()
-        parent = (
-            stepped.select(F.col(node).alias("_parent"), F.col("label").alias("plabel")).where("plabel < _parent")
-            .join(used, "_parent").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        )
-        salted = stepped.withColumn("_salt", F.pmod(F.hash(node), F.lit(SALTS)))
-        labels = salted.join(parent, (F.col("label") == F.col("_parent")) & (F.col("_salt") == F.col("_copy")), "left").select(
+        used = stepped.select(F.col("label").alias("_parent"), F.col("_salt").alias("_copy")).distinct()
+        parent = used.join(
+            stepped.select(F.col(node).alias("_parent"), F.col("label").alias("plabel")).where("plabel < _parent"), "_parent")
+        labels = stepped.join(parent, (F.col("label") == F.col("_parent")) & (F.col("_salt") == F.col("_copy")), "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         ).checkpoint()
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
