@@ -32,12 +32,9 @@ def test_employee_records_hold_every_distinct_row(spark):
     assert set(got) == ids
 
 
-def test_base_tables_and_views_of_a_schema(spark):
+def test_tables_and_views_of_a_schema(spark):
     objects = read_extract(spark, data_dir("odd"), "catalog_objects")
     rows = objects.collect()
-    schema = rows[0].schema_name
-    for listed, kind in ((catalog.list_base_tables, "BASE TABLE"), (catalog.list_views, "VIEW")):
-        for chosen in (None, schema):
-            want = sorted((r.database_name, r.schema_name, r.object_name) for r in rows
-                          if r.object_type == kind and chosen in (None, r.schema_name))
-            assert sorted(map(tuple, listed(objects, chosen).collect())) == want
+    for schema in (None, rows[0].schema_name):
+        want = sorted(tuple(r)[:4] for r in rows if r.object_type in ("BASE TABLE", "VIEW") and schema in (None, r.schema_name))
+        assert sorted(map(tuple, catalog.list_tables_and_views(objects, schema).collect())) == want

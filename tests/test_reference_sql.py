@@ -48,6 +48,7 @@ CASES = {
     "data_quality_scorecard": (hr.data_quality_scorecard, hr.DATA_QUALITY_SCORECARD_SQL),
     "current_employee_versions": (hr.current_employee_versions, hr.CURRENT_EMPLOYEES_SQL),
     "list_procedures": (releases.list_procedures, releases.LIST_PROCEDURES_SQL),
+    "list_tables_and_views": (releases.list_tables_and_views, releases.LIST_TABLES_AND_VIEWS_SQL),
     "object_inventory": (releases.object_inventory, releases.OBJECT_INVENTORY_SQL),
     "schema_object_summary": (releases.schema_object_summary, releases.SCHEMA_OBJECT_SUMMARY_SQL),
     "stale_catalog_objects": (releases.stale_catalog_objects, releases.STALE_CATALOG_OBJECTS_SQL),

@@ -39,10 +39,12 @@ def test_script_files_keyed_by_relative_path(spark):
     _write(root, "db/Tables/t.sql", "create table t (k int);\r\nuse s;\r\n")
     _write(root, "db/Views/v.sql", "create view v as select 1;\n")
     _write(root, "db/Views/empty.sql", "")
+    _write(root, "db/Views/a/b/c/also empty + 1%.sql", "")
+    _write(root, "db/_hidden/empty.sql", "")
     _write(root, "db/Views/ö + 1%.sql", "select 1")
     got = {r.path: r.body for r in read_script_files(spark, root).collect()}
     assert got == {"db/Tables/t.sql": "create table t (k int);\nuse s;\n", "db/Views/v.sql": "create view v as select 1;\n",
-                   "db/Views/empty.sql": "", "db/Views/ö + 1%.sql": "select 1"}
+                   "db/Views/empty.sql": "", "db/Views/a/b/c/also empty + 1%.sql": "", "db/Views/ö + 1%.sql": "select 1"}
     manifests = read_manifest_files(spark, _notes(root))
     missing = scripts.missing_scripts(manifests, read_script_files(spark, root)).collect()
     assert [(r.path, r.category) for r in missing] == [("db/Views/gone.sql", "VIEWS")]

@@ -9,6 +9,8 @@ import uuid
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +59,39 @@ def test_failed_load_keeps_previous_rows(spark):
         assert kept == [(Decimal(1), "Eng"), (Decimal(2), "Ops")]
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stop_while_replacing_leaves_a_whole_table(spark, monkeypatch, after):
+    old, new = [(1, "Eng"), (2, "Ops")], [(3, "New")]
+    frames = [spark.createDataFrame(rows, "department_id long, department_name string") for rows in (old, new)]
+    run, seen = SparkSession.sql, set()
+    for stop_at in range(10):
+        schema = _schema(spark)
+        wh.replace_table(spark, schema, DEPARTMENTS, frames[0])
+        steps = iter(range(100))
+
+        def stopped(session, query, **kwargs):
+            due = next(steps) == stop_at
+            if due and not after:
+                raise KeyboardInterrupt
+            result = run(session, query, **kwargs)
+            if due:
+                raise KeyboardInterrupt
+            return result
+
+        with monkeypatch.context() as patch:
+            patch.setattr(SparkSession, "sql", stopped)
+            try:
+                wh.replace_table(spark, schema, DEPARTMENTS, frames[1])
+                finished = True
+            except KeyboardInterrupt:
+                finished = False
+        spark.catalog.refreshTable(f"{schema}.departments")
+        rows = sorted((int(r[0]), r[1]) for r in wh.scan_table(spark, schema, "departments").collect())
+        assert rows in (old, new)
+        seen.add((finished, len(rows)))
+    assert (True, 1) in seen and any(not finished for finished, _ in seen)
+
+
 def test_views_equal_dataframe_reports(spark):
     schema = _schema(spark)
     d = data_dir("sf0.001")

@@ -37,15 +37,10 @@ def _in_schema(objects: DataFrame, schema: str | None) -> DataFrame:
     return objects if schema is None else objects.where(F.col("schema_name") == schema)
 
 
-def list_base_tables(objects: DataFrame, schema: str | None = None) -> DataFrame:
-    return _in_schema(objects, schema).where(F.col("object_type") == "BASE TABLE").select(
-        *SCHEMA_KEYS, F.col("object_name").alias("table_name")
-    )
-
-
-def list_views(objects: DataFrame, schema: str | None = None) -> DataFrame:
-    return _in_schema(objects, schema).where(F.col("object_type") == "VIEW").select(
-        *SCHEMA_KEYS, F.col("object_name").alias("view_name")
+def list_tables_and_views(objects: DataFrame, schema: str | None = None) -> DataFrame:
+    """Base tables and views per schema; repeated rows repeat."""
+    return _in_schema(objects, schema).where(F.col("object_type").isin("BASE TABLE", "VIEW")).select(
+        *SCHEMA_KEYS, "object_name", "object_type"
     )
 
 

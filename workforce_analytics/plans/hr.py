@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workforce_analytics.operators import checks, costs, employees as emp, records, reports, salary, timesheets as ts
 from workforce_analytics.operators.asof import salary_intervals
+from workforce_analytics.operators.contained_columns import contained_columns
+from workforce_analytics.operators.identities import employee_identities
 from workforce_analytics.operators.latest import current_employees, effective_timesheets, present_salaries
+from workforce_analytics.operators.staff_sketches import monthly_staff_sketches
+from workforce_analytics.operators.staff_sketches import staff_by_month_range as ranges_of_months
+from workforce_analytics.session import fresh_work_dir
 from workforce_analytics.sources.extracts import RAW_SCHEMAS, Extracts
 
 HR_TABLE_NAMES = ["departments", "employees", "projects", "salary_history", "timesheets"]
@@ -197,6 +202,21 @@ def possible_duplicate_employees(spark: SparkSession, data_dir: str) -> DataFram
     return emp.possible_duplicate_employees(_x(spark, data_dir).employees)
 
 
+def employee_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return employee_identities(_x(spark, data_dir).employees)
+
+
+def staff_by_month_range(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stores one summary per department and month under ``out`` and answers all ranges from them."""
+    x, out = _x(spark, data_dir), out or fresh_work_dir(spark, "staff-summaries")
+    monthly_staff_sketches(x.timesheets, x.employees).write.mode("overwrite").parquet(f"{out}/months")
+    return ranges_of_months(spark.read.parquet(f"{out}/months"))
+
+
+def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contained_columns({name: getattr(_x(spark, data_dir), name) for name in HR_TABLE_NAMES})
+
+
 def department_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return emp.department_name_conflicts(_x(spark, data_dir).departments)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce_analytics.operators import catalog, scripts
+from workforce_analytics.operators import build_order, catalog, scripts
 from workforce_analytics.session import fresh_work_dir
 from workforce_analytics.sources.extracts import Extracts
 from workforce_analytics.sources.files import read_manifest_files, read_script_files, write_text_files
@@ -26,6 +26,10 @@ def list_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.list_procedures(_x(spark, data_dir).catalog_objects)
 
 
+def list_tables_and_views(spark: SparkSession, data_dir: str, schema_name: str | None = None) -> DataFrame:
+    return catalog.list_tables_and_views(_x(spark, data_dir).catalog_objects, schema_name)
+
+
 def object_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _x(spark, data_dir)
     return catalog.object_inventory(x.catalog_schemata, x.catalog_objects)
@@ -129,6 +133,12 @@ def script_object_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return scripts.script_object_references(_x(spark, data_dir).sql_scripts)
 
 
+def script_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build order over the scripts of both script tables."""
+    x = _x(spark, data_dir)
+    return build_order.script_build_order(x.sql_scripts.unionByName(x.build_scripts))
+
+
 def release_dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _x(spark, data_dir)
     return scripts.release_dependency_violations(x.release_manifests, x.sql_scripts)
@@ -160,6 +170,11 @@ SELECT database_name, schema_name, object_name AS procedure_name FROM catalog_ob
 WHERE object_type = 'PROCEDURE'
 """
 
+LIST_TABLES_AND_VIEWS_SQL = """
+SELECT database_name, schema_name, object_name, object_type FROM catalog_objects
+WHERE object_type IN ('BASE TABLE', 'VIEW')
+"""
+
 OBJECT_INVENTORY_SQL = """
 SELECT o.database_name, o.schema_name, o.object_name,
        CASE o.object_type WHEN 'BASE TABLE' THEN 'TABLES' WHEN 'VIEW' THEN 'VIEWS' ELSE 'PROCEDURES' END AS kind,

@@ -65,6 +65,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("path", T.StringType()),
         T.StructField("body", T.StringType()),
     ]),
+    "build_scripts": T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]),
 }
 
 

@@ -9,10 +9,11 @@ batches through ``mapInPandas``), never through the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyarrow import fs as pafs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.text import strip_whitespace
@@ -103,27 +104,49 @@ def write_text_files(df: DataFrame, root: str, path_col: str = "path", text_col:
     return df.select(path_col, text_col).mapInPandas(write, "path string, bytes long")
 
 
+def blank_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(path)`` of every file without any bytes under ``root``, with the path below it.
+
+    Folders are listed by the executors, one level of the tree after another;
+    each level's listing is checkpointed, and none passes through the driver.  Names
+    starting with '_' or '.' are left out, as Spark's readers do.
+    """
+    from workforce_analytics.session import checkpoint_root
+
+    checkpoint_root(spark)
+    uri = arrow_uri(spark, root)
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = pafs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for folder in batch["path"]:
+                entries = filesystem.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                rows = [(f"{folder}/{e.base_name}".lstrip("/"), e.type == pafs.FileType.Directory, e.size)
+                        for e in entries if e.base_name[0] not in "_."]
+                yield pd.DataFrame(rows, columns=["path", "folder", "bytes"])
+
+    folders, blank = spark.createDataFrame([("",)], "path string"), []
+    while not blank or not folders.isEmpty():
+        # A folder with many others in it is listed by one task; those are then dealt to all tasks.
+        level = folders.repartition("path").mapInPandas(listed, "path string, folder boolean, bytes double").checkpoint()
+        folders = level.where("folder").select("path")
+        blank.append(level.where("NOT folder AND bytes = 0").select("path"))
+    return reduce(DataFrame.union, blank)
+
+
 def read_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every text file under ``root`` as ``(path, text)``, with the path below it; line ends become LF.
 
-    Spark's readers leave out files without any bytes; those come from the file
-    listing, with an empty text.  Names starting with '_' or '.' are not read.
+    Spark's readers leave out files without any bytes; those are listed by
+    :func:`blank_files` and get an empty text.
     """
     fs, jpath = _fs_and_path(spark, root)
     skipped = len(fs.makeQualified(jpath).toUri().getPath()) + 2
-
-    def below_root(uri: Column) -> Column:
-        path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^[\w+.-]+:(//[^/]*)?(?=/)", "")
-        return F.substring(path, F.lit(skipped), F.length(path))
-
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    texts = files.select(
-        below_root(F.col("_metadata.file_path")).alias("path"), F.regexp_replace("value", "\r\n?", "\n").alias("text"))
-    listed = spark.createDataFrame([(f,) for f in files.inputFiles()], "uri string").select(below_root(F.col("uri")).alias("path"))
-    # Their paths alone, without reading the texts again.
-    filled = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select(
-        below_root(F.col("_metadata.file_path")).alias("path"))
-    return texts.unionByName(listed.join(filled, "path", "left_anti").withColumn("text", F.lit("")))
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.regexp_replace(F.url_decode(uri), r"^[\w+.-]+:(//[^/]*)?(?=/)", "")
+    texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
+        F.substring(path, F.lit(skipped), F.length(path)).alias("path"), F.regexp_replace("value", "\r\n?", "\n").alias("text"))
+    return texts.unionByName(blank_files(spark, root).withColumn("text", F.lit("")))
 
 
 def read_manifest_files(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,8 @@ Tables are Parquet tables created from a :class:`TableContract`, so they
 hold exactly the declared columns and types.  Loads validate while they
 write: every cast is guarded with ``raise_error``, so a value that does not
 fit, a NULL primary key or an over-long string fails the write job in the
-same pass that writes the rows.  A table is replaced by loading a staging
-table and swapping it in, so a failed load leaves the previous rows alone.
+same pass that writes the rows.  A table is replaced by writing a new folder
+and pointing the table to it, so a failed load leaves the previous rows alone.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from workforce_analytics.contracts import HR_TABLES, TableContract
 from workforce_analytics.functions.numeric import fits_decimal
+from workforce_analytics.sources.files import delete_path
 
 STATUS_SCHEMA = "name string, kind string, status string, row_count bigint, error string"
 
@@ -80,26 +81,42 @@ def _create_empty(spark: SparkSession, schema: str, name: str, contract: TableCo
     spark.sql(f"CREATE TABLE `{schema}`.`{name}` ({contract.ddl_columns()}) USING parquet")
 
 
+def _declared_alike(spark: SparkSession, schema: str, contract: TableContract) -> bool:
+    """Whether the table exists with exactly the contract's columns."""
+    if not table_exists(spark, schema, contract.name):
+        return False
+    described = spark.sql(f"DESCRIBE TABLE `{schema}`.`{contract.name}`").collect()
+    return [(r.col_name, r.data_type.upper()) for r in described] == [(c.name, c.sql_type) for c in contract.columns]
+
+
 def replace_table(spark: SparkSession, schema: str, contract: TableContract, df: DataFrame | None = None) -> int:
     """Create or replace a table from its contract, holding ``df``'s rows
     (none when ``df`` is None).  Returns the number of rows written.
 
-    Rows go to a staging table first; only when that write succeeds is the
-    old table dropped and the staging table renamed.  Views over the table
-    resolve by name and keep working.  Use one writer per table at a time.
+    Rows go to a new folder first.  Then one change in the catalog points the
+    table there, so a stop at any moment leaves the old or the new rows under
+    its name.  Only a table whose declared columns change is dropped and
+    created anew, in two steps.  Views over the table resolve by name and keep
+    working.  Folders of earlier loads stay for readers that have begun; remove them by
+    the store's retention rules.  Use one writer per table at a time.
     """
-    staging = f"{contract.name}__load_{uuid.uuid4().hex[:8]}"
-    _create_empty(spark, schema, staging, contract)
+    database = spark.catalog.getDatabase(f"`{schema}`").locationUri.rstrip("/")
+    folder = f"{database}/{contract.name}__load_{uuid.uuid4().hex[:8]}"
+    rows = typed_rows(df, contract) if df is not None else spark.createDataFrame([], contract.schema)
     try:
-        if df is not None:
-            typed_rows(df, contract).write.insertInto(f"`{schema}`.`{staging}`")
-        rows = scan_table(spark, schema, staging).count()
+        rows.write.parquet(folder)
+        count = spark.read.schema(contract.schema).parquet(folder).count()
     except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{staging}`")
+        delete_path(spark, folder)
         raise
-    spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{contract.name}`")
-    spark.sql(f"ALTER TABLE `{schema}`.`{staging}` RENAME TO `{schema}`.`{contract.name}`")
-    return rows
+    table = f"`{schema}`.`{contract.name}`"
+    if _declared_alike(spark, schema, contract):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({contract.ddl_columns()}) USING parquet LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return count
 
 
 def append_rows(df: DataFrame, schema: str, contract: TableContract) -> None:
