@@ -217,6 +217,19 @@ def test_lexicon_learns_held_out_toxic_texts(spark):
     assert got[3] >= 0.5 and max(got[1], got[2], got[4]) < 0.5
 
 
+def test_lexicon_holds_every_term_with_evidence(spark):
+    # 2,500 made-up words that only toxic texts hold.
+    bad = " ".join(f"{a}{b}{c}" for a in ("grub", "vlom", "zark", "plix") for b in "abcdefghijklmnopqrstuvwxy" for c in "abcdefghijklmnopqrstuvwxy")
+    rows = [(i, bad if i < 20 else prose(i, 30)) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(200)], "doc_id long, toxic int")
+    weights = toxicity.learn_lexicon(frame(spark, rows), labels).weights
+    assert {f" {word} " for word in bad.split()} <= set(weights)
+
+
+def test_capital_lookalikes_fold_like_small_ones():
+    assert toxicity.fold("ТRАSН ΤRASH тraѕh") == " trash trash trash "
+
+
 def test_exception_phrases_cancel_their_words():
     lexicon = toxicity.Lexicon({" trash ": 3.0, " tras": 1.0})
     found = lexicon.automaton()

@@ -120,7 +120,6 @@ def test_passages_keep_their_size_in_long_texts():
     plain = "some plain words " * passage_attention.PASSAGE_WORDS
     short, long = (passage_attention.encode_passages(plain * n + bad + plain * n) for n in (1, 200))
     assert len(long) == 1201 and (long[600] == short[3]).all()
-    assert len(passage_attention.encode_passages(plain * 200, 64)) == 64
 
 
 def test_attention_fits_a_few_documents():

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 # Labelled documents that the model is fitted to.
 MAX_TRAINING_DOCUMENTS = 4_000
 PASSAGE_WORDS = 80
-# Passages that a document gives to the training sample, spread evenly over it; scores use all passages of a text.
-MAX_TRAINING_PASSAGES = 64
 # Passages scored at once, unless a single text has more.
 SCORED_PASSAGES = 8_000
 # Shares of the ASCII characters, of the others, of distinct words, of repeats of the word before, and word length.
@@ -28,15 +26,13 @@ FEATURES = 128 + 3
 HIDDEN = 12
 
 
-def encode_passages(text: str | None, most: int | None = None) -> np.ndarray:
-    """One row for each passage of the text, or for ``most`` of them; a text without words has one row of zeros."""
+def encode_passages(text: str | None) -> np.ndarray:
+    """One row for each passage of the text; a text without words has one row of zeros."""
     words = (text or "").encode().split()
     if not words:
         return np.zeros((1, FEATURES), dtype=np.float32)
-    count = -(-len(words) // PASSAGE_WORDS)
-    chosen = range(count) if most is None or count <= most else np.linspace(0, count - 1, most).astype(int)
-    rows = np.empty((len(chosen), FEATURES), dtype=np.float32)
-    for k, row in zip(chosen, rows):
+    rows = np.empty((-(-len(words) // PASSAGE_WORDS), FEATURES), dtype=np.float32)
+    for k, row in enumerate(rows):
         part = words[k * PASSAGE_WORDS:(k + 1) * PASSAGE_WORDS]
         codes = np.minimum(np.frombuffer(b" ".join(part), dtype=np.uint8), 127)
         row[:128] = np.sqrt(np.bincount(codes, minlength=128) / len(codes))
@@ -120,7 +116,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_T
     """Model from documents whose ``labels`` row has ``quality`` 0 or 1.
 
     Uses the ``max_documents`` labelled documents with the least hash of
-    their id, and up to ``MAX_TRAINING_PASSAGES`` passages of each.  Without any labelled document every text scores one half.
+    their id, with all their passages.  Without any labelled document every text scores one half.
     """
     chosen = F.broadcast(
         labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality"))
@@ -129,7 +125,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_T
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode_passages(t, MAX_TRAINING_PASSAGES).tobytes() for t in texts])
+        return pd.Series([encode_passages(t).tobytes() for t in texts])
 
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", encode("text").alias("bag"))
     rows = sorted(sample.collect())

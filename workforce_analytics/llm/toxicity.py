@@ -24,9 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents that the lexicon is learned from, and its largest size.
+# Labelled documents that the lexicon is learned from; every term with enough evidence in them enters it.
 MAX_TRAINING_DOCUMENTS = 10_000
-MAX_TERMS = 2_000
 # Lengths of the word beginnings that can enter the lexicon.
 STEMS = (4, 5, 6, 7)
 # Log-likelihood ratio that a term must reach; chance gives a random word this much about once in a million.
@@ -37,8 +36,9 @@ EXCEPTIONS = (
     "pond scum", "soap scum", "idiot proof", "idiot light", "sore loser",
 )
 
-# Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
-_LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝαοερτυνκι", "aeopcyxijsdhqwaoeptuvki")) | dict(zip("013457@$", "oieastas"))
+# Cyrillic and Greek letters that look like Latin ones, those that do so as capitals, and digits and signs written for letters.
+_LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝαοερτυνκι", "aeopcyxijsdhqwaoeptuvki"))
+_LOOKALIKES |= dict(zip("вкмнтβζημχ", "bkmhtbzhmx")) | dict(zip("013457@$", "oieastas"))
 _FOLD = str.maketrans(_LOOKALIKES)
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -118,7 +118,7 @@ def learn_lexicon(
     weight = F.log((bad + 0.5) / (n_toxic + 1)) - F.log((clean + 0.5) / (n - n_toxic + 1))
     best = (
         counts.where((bad > 2) & (weight > 2)).select("term", weight.alias("weight"), evidence.alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
+        .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").collect()
     )
     lexicon = Lexicon({r["term"]: r["weight"] for r in best}, exceptions)
     rows = sample.select(text_weights(lexicon), "toxic").collect()
