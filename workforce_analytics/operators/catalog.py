@@ -173,12 +173,11 @@ def archive_text(ddl) -> F.Column:
     return F.concat(uppercase_keywords(body), F.lit(";\n"))
 
 
-def ddl_archive(schemata: DataFrame, objects: DataFrame) -> DataFrame:
-    """One archive entry per path for every defined user object.
+def archive_entries(schemata: DataFrame, objects: DataFrame) -> DataFrame:
+    """``(database_name, kind, path, qualified_name, ddl_text)`` of every defined user object.
 
     ``path`` is ``DB/SCHEMA/Folder/NAME.sql`` with the three names
-    upper-cased; objects whose names differ only in case share a path, and
-    one of them (the least by qualified name, then text) is kept.
+    upper-cased; objects whose names differ only in case share a path.
     """
     rows = user_objects(schemata, objects).where(F.col("ddl").isNotNull())
     path = F.concat_ws(
@@ -189,9 +188,37 @@ def ddl_archive(schemata: DataFrame, objects: DataFrame) -> DataFrame:
         F.col("database_name"), F.lit("."), F.col("schema_name"), F.lit('."'), F.col("object_name"), F.lit('"'),
         F.when(F.col("kind") == "PROCEDURES", F.lit("()")).otherwise(F.lit("")),
     )
-    entries = rows.select(
+    return rows.select(
         "database_name", "kind", path.alias("path"), qualified.alias("qualified_name"),
         archive_text(F.col("ddl")).alias("ddl_text"),
     )
+
+
+def ddl_archive(schemata: DataFrame, objects: DataFrame) -> DataFrame:
+    """One archive entry per path: of those that share it, the least by qualified name, then text."""
     w = Window.partitionBy("path").orderBy("qualified_name", "ddl_text")
+    entries = archive_entries(schemata, objects)
     return entries.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+# Definition files in a repository: root/database/schema/folder/name.sql.
+DEFINITION_FILE = r"\A[^/]+/([^/]+/[^/]+/(?i:Tables|Views|Procedures)/[^/]+\.sql)\z"
+
+
+def definition_drift(schemata: DataFrame, objects: DataFrame, scripts: DataFrame) -> DataFrame:
+    """``(path, status)`` of every definition that differs between the catalog and the files of a repository.
+
+    ``status`` is ``no_file``, ``not_live`` or ``changed``; a path on which any
+    live text equals a file's gives no row.  Paths compare upper-cased, texts
+    in the archive's form and with LF line ends.
+    """
+    live = archive_entries(schemata, objects).select("path", "ddl_text", F.lit(True).alias("live"))
+    path = F.regexp_extract("path", DEFINITION_FILE, 1)
+    files = scripts.select(path.alias("path"), archive_text(F.col("body")).alias("ddl_text"), F.lit(False).alias("live"))
+    texts = live.unionByName(files.where("path != ''")).groupBy(
+        F.upper("path").alias("path"), F.sha2(F.replace("ddl_text", F.lit("\r\n"), F.lit("\n")), 256).alias("text")
+    ).agg(F.bool_or("live").alias("live"), F.bool_or(~F.col("live")).alias("filed"))
+    paths = texts.groupBy("path").agg(
+        F.bool_or("live").alias("live"), F.bool_or("filed").alias("filed"), F.bool_or(F.col("live") & F.col("filed")).alias("agree"))
+    status = F.when(~F.col("filed"), "no_file").when(~F.col("live"), "not_live").otherwise("changed")
+    return paths.where("NOT agree").select("path", status.alias("status"))

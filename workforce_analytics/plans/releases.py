@@ -61,6 +61,11 @@ def normalize_ddl_terminators(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.normalize_ddl_terminators(_x(spark, data_dir).catalog_objects)
 
 
+def definition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = _x(spark, data_dir)
+    return catalog.definition_drift(x.catalog_schemata, x.catalog_objects, x.sql_scripts)
+
+
 def uppercase_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.uppercase_definition_keywords(_x(spark, data_dir).catalog_objects)
 

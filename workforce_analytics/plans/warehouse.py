@@ -8,7 +8,9 @@ what it wrote, read back.
 
 from __future__ import annotations
 
+import secrets
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from workforce_analytics.operators.catalog import ddl_archive
 from workforce_analytics.operators.employees import merge_employee_versions
 from workforce_analytics.operators.latest import EMPLOYEE_COLUMNS, TIMESHEET_COLUMNS, effective_timesheets
+from workforce_analytics.operators.pseudonyms import pseudonymized
 from workforce_analytics.session import fresh_work_dir
 from workforce_analytics.sources import warehouse as wh
 from workforce_analytics.sources.extracts import RAW_SCHEMAS, read_extract
@@ -143,3 +146,21 @@ def ddl_archive_export(spark: SparkSession, data_dir: str, out: str | None = Non
     return export_ddl_archive(
         read_extract(spark, data_dir, "catalog_schemata"), read_extract(spark, data_dir, "catalog_objects"), out
     )
+
+
+def pseudonymized_hr_copy(spark: SparkSession, data_dir: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Write a copy of the five HR extracts that names no employee, one Parquet
+    folder per table under ``out``; returns all copied rows with their table's name.
+
+    The same ``secret`` gives the same copy.  Without one, a secret is drawn and forgotten.
+    """
+    secret, out = secret or secrets.token_hex(32), out or fresh_work_dir(spark, "pseudonymized-hr")
+    copies = []
+    for name in HR_TABLE_NAMES:
+        pseudonymized(read_extract(spark, data_dir, name), secret).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        copies.append(read_extract(spark, out, name).withColumn("table_name", F.lit(name)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), copies)
+    return rows.select(
+        "table_name", "department_id", "department_name", "project_id", "project_name", "budget", "employee_id", "first_name",
+        "last_name", "join_date", "updated_at", "entry_id", "change_date", "old_salary", "new_salary", "timesheet_id",
+        "work_date", "hours_worked", "submitted_at")
