@@ -126,6 +126,14 @@ def test_spans_match_a_plain_search(spark):
     assert {r["doc_id"]: r["text"] for r in got} == expected
 
 
+def test_short_repeats_stay_and_long_ones_go(spark):
+    greeting, passage = "Hello all. How are you? Write soon. ", prose(7, 60)
+    rows = [(i, f"{greeting}{prose(40 + i, 30)}\n{passage if i % 2 else ''}") for i in range(4)]
+    got = sentence_spans.remove_repeated_spans(frame(spark, rows), least_words=jobs.PASSAGE_WORDS).collect()
+    assert {r["doc_id"]: r["n_words_removed"] for r in got} == {0: 0, 1: 0, 2: 0, 3: 60}
+    assert all(r["text"].startswith(greeting) for r in got)
+
+
 def test_long_sentences_are_cut_alike_behind_any_lead_in():
     def words(seed, n):
         return prose(seed, n).replace(".", "").split()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -86,13 +87,34 @@ def test_texts_without_common_words_are_told_apart():
         assert spot_signatures.likeness(found[3], found[4]) < 0.1
 
 
-def test_pruning_never_hides_a_likeness_above_the_bound():
-    rng = np.random.default_rng(1)
-    for _ in range(300):
-        a, b = (np.unique(rng.integers(0, 400, rng.integers(0, 300)).astype(np.uint64)) for _ in range(2))
-        exact = len(np.intersect1d(a, b)) / max(len(np.union1d(a, b)), 1) if len(a) + len(b) else 1.0
-        pruned = spot_signatures.likeness(a, b, 0.5)
-        assert pruned == exact or (pruned == 0 and exact < 0.5)
+def test_likeness_of_sets_of_unlike_length_is_exact():
+    a, b = np.arange(3, dtype=np.uint64), np.arange(3000, dtype=np.uint64)
+    assert spot_signatures.likeness(a, b) == 0.001
+
+
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_near_copies_equal_a_comparison_of_all_pairs(spark, least):
+    # Made-up texts, each with copies that differ in a few words or lengths.
+    rng = random.Random(12)
+    texts = [None, "", "one", "one"]
+    for _ in range(25):
+        words = [rng.choice(["the", "of", "und", *[f"w{i}" for i in range(40)]]) for _ in range(rng.randint(1, 90))]
+        for _ in range(rng.randint(1, 5)):
+            texts.append(" ".join(words))
+            words = [w if rng.random() < 0.97 else "new" for w in words][rng.randint(0, 3):]
+    rows = [*enumerate(texts), (None, texts[-1])]
+    members, links = spot_signatures.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), least)
+    hashes = spot_signatures.WordHashes()
+    sets = {spot_signatures.fingerprint(s): s for s in (spot_signatures.signatures(t, hashes) for t in texts)}
+    assert {r["doc_id"]: r["fingerprint"] for r in members.collect()} == {
+        i: spot_signatures.fingerprint(spot_signatures.signatures(t, hashes)) for i, t in enumerate(texts)}
+    expected = {}
+    for a, b in itertools.combinations(sets, 2):
+        if (value := spot_signatures.likeness(sets[a], sets[b])) >= least:
+            expected[frozenset((a, b))] = pytest.approx(value)
+    found = links.collect()
+    assert len(found) == len(expected) > 10
+    assert {frozenset((r["fingerprint"], r["other"])): r["likeness"] for r in found} == expected
 
 
 def test_attention_finds_the_bad_passage(spark):

@@ -23,6 +23,11 @@ from workforce_analytics.llm import (
 
 # Rank file of the multilingual byte-level vocabulary, in the tokenizer folder.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+# Repeated passages of fewer words stay. Those of 50 words and more lose at least this many,
+# as their first and last sentences can differ between documents.
+PASSAGE_WORDS = 35
+# How many words off its place each word of a benchmark passage may stand in a near match.
+NEAR_WORDS = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,7 +46,7 @@ def id_fold(folds: int) -> Column:
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the sentences of passages that occur earlier in the corpus."""
-    return sentence_spans.remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    return sentence_spans.remove_repeated_spans(read_table(spark, data_dir, "documents"), least_words=PASSAGE_WORDS)
 
 
 def toxicity_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
@@ -64,13 +69,17 @@ def token_id_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie inside benchmark passages, and of which items."""
+    """How many words of each document lie inside benchmark passages, and of which items.
+
+    ``near_matches`` also lists passages whose words stand there in another order or with others between them.
+    """
     found = decontamination.benchmark_matches(
-        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), slop=NEAR_WORDS
     )
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        "near_matches",
     )
 
 

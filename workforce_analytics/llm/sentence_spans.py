@@ -6,7 +6,8 @@ or earlier in the same document, marks all its sentences for removal; the
 first occurrence always stays.  Sentences longer than ``SENTENCE_WORDS``
 words count as several.  They are cut where the words themselves decide, so a
 passage is cut alike wherever in a sentence it stands, and about 50 words in
-common hold a whole run.
+common hold a whole run.  Shorter stretches than the caller's least passage
+are everyday wording, such as greetings and menus, and stay.
 """
 
 from __future__ import annotations
@@ -96,7 +97,15 @@ def span_hashes(sentences: list[str], size: int = SPAN_SENTENCES) -> np.ndarray:
     return total.view(np.int64)
 
 
-def _without_repeats(text: str | None, repeated: np.ndarray | None, size: int) -> tuple:
+def _keep_short(gone: np.ndarray, n_words: list[int], least_words: int) -> None:
+    """Unmark stretches of marked sentences that hold fewer than ``least_words`` words together."""
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+    for start, stop in zip(edges[::2], edges[1::2]):
+        if sum(n_words[start:stop]) < least_words:
+            gone[start:stop] = False
+
+
+def _without_repeats(text: str | None, repeated: np.ndarray | None, size: int, least_words: int) -> tuple:
     """Text without its repeated sentences, with counts of sentences, removed sentences and removed words."""
     if text is None:
         return None, 0, 0, 0
@@ -111,14 +120,18 @@ def _without_repeats(text: str | None, repeated: np.ndarray | None, size: int) -
     gone = np.zeros(len(sentences), dtype=bool)
     for k in range(size):
         gone[k:k + len(marked)] |= marked
-    dropped = [s for s, g in zip(sentences, gone) if g]
+    n_words = [len(s.split()) for s in sentences]
+    _keep_short(gone, n_words, least_words)
     kept = "".join(s for s, g in zip(sentences, gone) if not g)
-    return kept, len(sentences), len(dropped), sum(len(s.split()) for s in dropped)
+    return kept, len(sentences), int(gone.sum()), sum(n for n, g in zip(n_words, gone) if g)
 
 
-def remove_repeated_spans(docs: DataFrame, *columns: str, size: int = SPAN_SENTENCES) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, *columns: str, size: int = SPAN_SENTENCES, least_words: int = 0
+) -> DataFrame:
     """``(doc_id, *columns, text, n_sentences, n_removed, n_words_removed)``, one row per input row.
 
+    Sentences of repeated runs go where at least ``least_words`` words in a row would go.
     Texts shorter than ``size`` sentences, empty and NULL texts come back
     unchanged.  Repeated rows (equal ``doc_id``) count as one document.  Rows
     with NULL ``doc_id`` lose only what repeats inside them.
@@ -134,7 +147,7 @@ def remove_repeated_spans(docs: DataFrame, *columns: str, size: int = SPAN_SENTE
     def strip(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, repeated in batches:
             yield pd.DataFrame(
-                [_without_repeats(t, r, size) for t, r in zip(texts, repeated)],
+                [_without_repeats(t, r, size, least_words) for t, r in zip(texts, repeated)],
                 columns=["text", "n_sentences", "n_removed", "n_words_removed"],
             )
 

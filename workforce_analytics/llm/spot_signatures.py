@@ -5,9 +5,10 @@ after it.  Anchors occur all over running prose and hardly in menus or other
 boilerplate, so the set of a text's signatures follows its prose.  Where no
 common word is near, as in other languages and word lists, every word is an
 anchor, so no long part of a text goes without signatures.  Two sets
-are compared by their Jaccard index.  Sets fall into partitions by their
-length: the index cannot exceed the ratio of the lengths, so sets from
-partitions too far apart are not compared.
+are compared by their Jaccard index, side by side (:func:`compare_texts`) or
+across a corpus (:func:`near_copies`).  The index cannot exceed the ratio of
+the lengths, so the corpus is partitioned by set length and only neighbouring
+partitions are joined.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workforce_analytics.session import checkpoint_root
+
 CHAIN_WORDS = 2
 # A word with no common word among this many before it is an anchor itself.
 ANCHOR_REACH = 8
-# Likeness below this counts as none, which lets most unlike pairs go uncompared.
-LEAST_LIKENESS = 0.01
+# Least likeness of near copies.
+NEAR_COPY = 0.8
 CACHED_WORDS = 100_000
 
 # The most common words of English, German, French and Spanish.
@@ -76,19 +79,10 @@ def signatures(text: str | None, hashes: WordHashes, chain: int = CHAIN_WORDS) -
     return np.unique(total[following < len(content)] if len(content) else total)
 
 
-def length_partition(length: int, least: float = LEAST_LIKENESS) -> int:
-    """Sets two or more partitions apart are less alike than ``least``."""
-    return int(math.log(length) / -math.log(least)) if length else -2
-
-
-def likeness(a: np.ndarray, b: np.ndarray, least: float = LEAST_LIKENESS) -> float:
-    """Jaccard index of two sorted sets, or 0 when their lengths keep it below ``least``; two empty sets are alike."""
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard index of two sorted sets; two empty sets are alike."""
     if not len(a) and not len(b):
         return 1.0
-    if abs(length_partition(len(a), least) - length_partition(len(b), least)) > 1:
-        return 0.0
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
-        return 0.0
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return shared / (len(a) + len(b) - shared)
 
@@ -124,3 +118,49 @@ def compare_texts(text: str, *others: str) -> Column:
             yield pd.DataFrame(rows, columns=["fingerprints", "likeness"])
 
     return compare(text, *others)
+
+
+def near_copies(docs: DataFrame, least: float = NEAR_COPY) -> tuple[DataFrame, DataFrame]:
+    """All texts whose signature sets are alike by ``least`` or more, as ``(members, links)``.
+
+    ``members`` is ``(doc_id, fingerprint)``, one row per document; documents
+    with equal sets share a fingerprint, as do all empty and NULL texts.
+    ``links`` is ``(fingerprint, other, likeness)``, one row per pair of
+    different sets.  Rows without ``doc_id`` are left out.
+
+    Sets that are alike enough share one of their rarest signatures, so each
+    set is looked up by those alone, in its own partition and the next longer one.
+    """
+    checkpoint_root(docs.sparkSession)
+
+    @F.pandas_udf("fingerprint string, signatures array<long>")
+    def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for texts in batches:
+            found = [signatures(t, hashes) for t in texts]
+            yield pd.DataFrame({"fingerprint": [fingerprint(f) for f in found], "signatures": [f.view(np.int64) for f in found]})
+
+    found = docs.where("doc_id IS NOT NULL").select("doc_id", signed("text").alias("set")).select("doc_id", "set.*").checkpoint()
+    sets = found.select("fingerprint", "signatures").where(F.size("signatures") > 0).dropDuplicates(["fingerprint"]).checkpoint()
+    single = sets.select("fingerprint", F.explode("signatures").alias("signature"))
+    counts = single.groupBy("signature").agg(F.count("*").alias("n_sets"))
+    ranked = single.join(counts, "signature").groupBy("fingerprint").agg(
+        F.sort_array(F.collect_list(F.struct("n_sets", "signature"))).alias("ranked"))
+    size = F.size("ranked")
+    # The small terms keep rounding errors from hiding a pair that is alike by exactly ``least``.
+    index = ranked.select(
+        "fingerprint", size.alias("size"), F.floor(F.log(size) / (1e-6 - math.log(least))).alias("partition"),
+        F.explode(F.slice("ranked.signature", 1, size - F.ceil(size * least - 1e-6).cast("int") + 1)).alias("signature"))
+    longer = index.select("signature", "partition", F.col("fingerprint").alias("other"), F.col("size").alias("other_size"))
+    pairs = (
+        index.withColumn("partition", F.explode(F.array("partition", F.col("partition") + 1)))
+        .join(longer, ["signature", "partition"])
+        .where(F.struct("size", "fingerprint") < F.struct("other_size", "other"))
+        .where(F.col("size") >= F.col("other_size") * least - 1e-6)
+        .select("fingerprint", "other").distinct()
+    )
+    others = sets.select(F.col("fingerprint").alias("other"), F.col("signatures").alias("other_signatures"))
+    shared = F.size(F.array_intersect("signatures", "other_signatures"))
+    links = pairs.join(sets, "fingerprint").join(others, "other").select(
+        "fingerprint", "other", (shared / (F.size("signatures") + F.size("other_signatures") - shared)).alias("likeness"))
+    return found.select("doc_id", "fingerprint"), links.where(F.col("likeness") >= least)
