@@ -26,9 +26,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier document or an earlier part of the same one holds."""
+    """All documents, without long passages that an earlier document or an earlier part of the same one holds."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept = sentence_spans.remove_repeated_spans(packed, "row")
+    kept = sentence_spans.remove_repeated_spans(packed, "row", least_words=jobs.PASSAGE_WORDS)
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*[renewed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
