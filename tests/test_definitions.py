@@ -6,7 +6,6 @@ import re
 
 from table_checks import data_root
 
-from workforce_analytics.functions.definitions import table_columns
 from workforce_analytics.operators.catalog import table_column_dictionary
 
 DEFINITION = """create table "D"."S"."T" ( -- it's, (a comment
@@ -17,9 +16,18 @@ DEFINITION = """create table "D"."S"."T" ( -- it's, (a comment
 ) comment = 'x';"""
 
 
-def test_columns_types_and_keys():
+def columns_of(spark, *definitions: str | None) -> list:
+    rows = [("D", "S", f"T{k}", "BASE TABLE", ddl) for k, ddl in enumerate(definitions)]
+    objects = spark.createDataFrame(
+        rows, "database_name string, schema_name string, object_name string, object_type string, ddl string")
+    return table_column_dictionary(objects).orderBy("table_name", "position").collect()
+
+
+def test_columns_types_and_keys(spark):
+    got = columns_of(spark, DEFINITION)
+    assert [r["position"] for r in got] == [1, 2, 3, 4, 5, 6]
     fields = ["column_name", "data_type", "nullable", "in_primary_key", "references_table"]
-    assert [tuple(c[f] for f in fields) for c in table_columns(DEFINITION)] == [
+    assert [tuple(r[f] for f in fields) for r in got] == [
         ("ID", "NUMBER(38,0)", False, True, None),
         ("Mixed, Name", "VARCHAR(10)", False, True, None),
         ("AT", "TIMESTAMPWITHTIMEZONE", True, False, "A.B COPY"),
@@ -29,10 +37,22 @@ def test_columns_types_and_keys():
     ]
 
 
-def test_definitions_without_a_column_list():
-    for ddl in [None, "", "create table t", "create table t as select f(a) from x", "create table t (a int", "(a int)"]:
-        assert table_columns(ddl) == []
-    assert [c["column_name"] for c in table_columns('create table s.q"b Copy (a int)')] == ["A"]
+def test_definitions_without_a_column_list(spark):
+    none = [None, "", "create table t", "create table t as select f(a) from x", "create table t (a int", "(a int)"]
+    assert columns_of(spark, *none) == []
+    assert [r["column_name"] for r in columns_of(spark, 'create table s.q"b Copy (a int)')] == ["A"]
+
+
+def test_odd_names_comments_and_deep_parentheses(spark):
+    deep = "(" * 12 + "1" + ")" * 12
+    got = columns_of(
+        spark, f'''CREATE TABLE "a(b" (
+          "say ""hi""" INT/* , x int */NOT\nNULL, länge INT DEFAULT {deep}, c$1 NUMBER(3 , 1) COMMENT 'not null', d, -- , e
+          )''',
+    )
+    assert [(r["column_name"], r["data_type"], r["nullable"]) for r in got] == [
+        ('say "hi"', "INT", False), ("LÄNGE", "INT", True), ("C$1", "NUMBER(3,1)", True), ("D", None, True),
+    ]
 
 
 def test_dictionary_of_the_catalog(spark):

@@ -1,112 +1,90 @@
-"""Columns of a table, read from its stored definition text."""
+"""Expressions that read the columns and keys of a table from its definition text."""
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, quoted text, words, or single characters other than white space.
-# A quote that is never closed comes out as a single character.
-_TOKEN = re.compile(r"""--[^\n]*|/\*.*?\*/|'(?:[^']|'')*'|"(?:[^"]|"")*"|[\w$]+|\S""", re.S)
+from workforce_analytics.functions.text import SQL_TOKEN
+
+# Parentheses may stand this deep in each other inside a column list.
+NESTING = 16
 
 # Words between a table's name and a parenthesis that then holds no column list.
-_NO_LIST = {"AS", "BY", "CLONE", "LIKE", "SELECT", "USING"}
+NO_LIST = "as|by|clone|like|select|using"
 
 # Words that end a column's type or the name of a foreign key's parent.
-_CLAUSES = {
-    "AS", "AUTOINCREMENT", "CHECK", "COLLATE", "COMMENT", "CONSTRAINT", "DEFAULT", "DEFERRABLE", "DISABLE", "ENABLE",
-    "ENFORCED", "FOREIGN", "GENERATED", "IDENTITY", "INITIALLY", "MASKING", "MATCH", "NORELY", "NOT", "NULL", "ON",
-    "PRIMARY", "REFERENCES", "RELY", "TAG", "UNIQUE",
-}
-
-
-def _name(token: str) -> str:
-    quoted = len(token) > 1 and token[0] == token[-1] == '"'
-    return token[1:-1].replace('""', '"') if quoted else token.upper()
-
-
-def _items(ddl: str) -> list[list[str]]:
-    """Tokens of each item in the parentheses after the table's name; a group in inner parentheses is one token."""
-    tokens = [t for t in _TOKEN.findall(ddl) if not t.startswith(("--", "/*"))]
-    words = [t.upper() for t in tokens]
-    if "TABLE" not in words or "(" not in words:
-        return []
-    start = words.index("(")
-    if words.index("TABLE") > start or _NO_LIST & set(words[words.index("TABLE") + 2:start]):
-        return []
-    items, depth = [[]], 0
-    for token in tokens[start + 1:]:
-        if token == ")" and not depth:
-            return [item for item in items if item]
-        depth -= token == ")"
-        if depth or token == ")":
-            items[-1][-1] += token
-        elif token == ",":
-            items.append([])
-        else:
-            items[-1].append(token)
-        depth += token == "("
-    return []
-
-
-def _until_clause(tokens: list[str]) -> list[str]:
-    """The tokens before the next clause; WITH belongs to a type only in WITH [LOCAL] TIME ZONE."""
-    words = [t.upper() for t in tokens] + [""]
-    for k, word in enumerate(words[:-1]):
-        if word in _CLAUSES or (word == "WITH" and words[k + 1] not in ("LOCAL", "TIME")):
-            return tokens[:k]
-    return tokens
-
-
-def _parent(item: list[str], words: list[str]) -> str | None:
-    """Table named after REFERENCES, parts of a name that stand apart being joined by one space."""
-    if "REFERENCES" not in words:
-        return None
-    name = _until_clause(item[words.index("REFERENCES") + 1:])
-    name = name[:next((k for k, t in enumerate(name) if t[0] == "("), len(name))]
-    return re.sub(r" ?\. ?", ".", " ".join(name)).upper() or None
-
-
-def table_columns(ddl: str | None) -> list[dict]:
-    """The columns that a table definition declares, in order; empty without a column list."""
-    columns, primary, parents = [], set(), {}
-    for item in _items(ddl or ""):
-        words = [t.upper() for t in item]
-        pairs = set(zip(words, words[1:]))
-        if words[0] in ("UNIQUE", "CHECK", "CONSTRAINT") or words[:2] in (["PRIMARY", "KEY"], ["FOREIGN", "KEY"]):
-            group = next((t for t in item if t[0] == "("), "()")
-            names = {_name(t) for t in _TOKEN.findall(group[1:-1]) if t != ","}
-            if ("PRIMARY", "KEY") in pairs:
-                primary |= names
-            if ("FOREIGN", "KEY") in pairs:
-                parents |= dict.fromkeys(names, _parent(item, words))
-            continue
-        name = _name(item[0])
-        if ("PRIMARY", "KEY") in pairs:
-            primary.add(name)
-        columns.append({
-            "position": len(columns) + 1, "column_name": name,
-            "data_type": "".join(_until_clause(item[1:])).upper() or None,
-            "nullable": ("NOT", "NULL") not in pairs, "references_table": _parent(item, words),
-        })
-    for column in columns:
-        column["in_primary_key"] = column["column_name"] in primary
-        column["nullable"] &= not column["in_primary_key"]
-        column["references_table"] = column["references_table"] or parents.get(column["column_name"])
-    return columns
-
-
-def declared_columns(ddl: Column) -> Column:
-    """:func:`table_columns` of a definition, as an array of structs."""
-
-    @F.pandas_udf(
-        "array<struct<position: int, column_name: string, data_type: string, nullable: boolean,"
-        " in_primary_key: boolean, references_table: string>>"
-    )
-    def read(texts: pd.Series) -> pd.Series:
-        return texts.map(table_columns)
-
-    return read(ddl)
+CLAUSES = (
+    "as|autoincrement|check|collate|comment|constraint|default|deferrable|disable|enable|enforced|foreign|generated|"
+    "identity|initially|masking|match|norely|not|null|on|primary|references|rely|tag|unique"
+)
+
+_LETTER = r"\p{L}\p{M}\p{N}_$"
+_END = f"(?![{_LETTER}])"
+_QUOTED = """'[^']*+'|"[^"]*+\""""
+_GROUP = rf"""\((?:[^()'"]++|{_QUOTED}|['"])*+\)"""
+for _ in range(NESTING):
+    _GROUP = rf"""\((?:[^()'"]++|{_QUOTED}|{_GROUP}|['"])*+\)"""
+
+_HEAD = rf"""(?i)^[^('"]*?\btable{_END}(?:{_QUOTED}|(?! (?:{NO_LIST}){_END})[^('"]|['"])*+"""
+_ITEM = rf"""(?:[^(),'"]++|{_QUOTED}|{_GROUP}|['"])"""
+_NAME = rf"""(?:"[^"]*+")++|[{_LETTER}]++"""
+_CONSTRAINT = f"(?i)^ *(?:(?:primary|foreign) +key|unique|check|constraint){_END}"
+# WITH belongs to a type only in WITH [LOCAL] TIME ZONE.
+_CLAUSE = f"(?:{CLAUSES}){_END}|with{_END}(?! +(?:local|time){_END})"
+_UNTIL_CLAUSE = f"(?!{_CLAUSE})[{_LETTER}]++|[^({_LETTER}]"
+_PARENT = (
+    f"(?i)^(?:{_QUOTED}|{_GROUP}|(?!references{_END})[{_LETTER}]++|[^({_LETTER}])*+"
+    f"references((?:{_QUOTED}|{_UNTIL_CLAUSE})*+)"
+)
+
+
+def table_items(ddl: Column) -> Column:
+    """Array of the items in the parentheses after the table's name; empty without such a list.
+
+    Comments and line breaks come out as spaces.  Commas count outside inner
+    parentheses and quotes, and a quote that is never closed is an ordinary
+    character.  A list with parentheses deeper than ``NESTING`` counts as none.
+    """
+    tokens = F.regexp_extract_all(ddl, F.lit(SQL_TOKEN), F.lit(0))
+    plain = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(r"^(?:--|/\*.|\s)"), " ").otherwise(t)), "")
+    inside = F.regexp_extract(plain, rf"{_HEAD}\(((?:{_ITEM}|,)*+)\)", 1)
+    return F.filter(F.regexp_extract_all(inside, F.lit(f"{_ITEM}++"), F.lit(0)), lambda item: F.trim(item) != "")
+
+
+def is_constraint(item: Column) -> Column:
+    """Whether an item states a key or a check, not a column."""
+    return item.rlike(_CONSTRAINT)
+
+
+def _plain_name(name: Column) -> Column:
+    unquoted = F.regexp_replace(F.regexp_replace(name, '^"|"$', ""), '""', '"')
+    return F.when(name.rlike('^".*"$'), unquoted).otherwise(F.upper(name))
+
+
+def column_name(item: Column) -> Column:
+    """Upper-cased name of a column item, or the name as it stands in double quotes."""
+    return _plain_name(F.regexp_extract(item, f"^ *({_NAME}|.)", 1))
+
+
+def column_type(item: Column) -> Column:
+    """Declared type with its arguments, upper-cased and without white space; NULL if there is none."""
+    declared = F.regexp_extract(item, f"(?i)^ *(?:{_NAME}|.)((?:{_QUOTED}|{_GROUP}|{_UNTIL_CLAUSE})*+)", 1)
+    return F.nullif(F.upper(F.regexp_replace(declared, r"\s", "")), F.lit(""))
+
+
+def declares(item: Column, first: str, second: str) -> Column:
+    """Whether two words follow each other in an item, outside its quotes and parentheses."""
+    return F.regexp_replace(item, f"{_QUOTED}|{_GROUP}", " . ").rlike(rf"(?i)(?<![{_LETTER}]){first} +{second}{_END}")
+
+
+def parent_table(item: Column) -> Column:
+    """Upper-cased name after REFERENCES, without spaces around its dots; NULL if there is none."""
+    name = F.regexp_replace(F.regexp_extract(item, _PARENT, 1), r'("[^"]*+")| *+(\.) *+|( ) *+', "$1$2$3")
+    return F.nullif(F.upper(F.trim(name)), F.lit(""))
+
+
+def constrained_columns(item: Column) -> Column:
+    """Names in the first parentheses of a constraint."""
+    group = F.regexp_extract(item, rf"""^(?:{_QUOTED}|[^('"]|['"])*+({_GROUP})""", 1)
+    return F.transform(F.regexp_extract_all(group, F.lit(_NAME), F.lit(0)), _plain_name)

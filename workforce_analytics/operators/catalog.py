@@ -9,10 +9,10 @@ and 'base table' is not a base table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce_analytics.functions.definitions import declared_columns
+from workforce_analytics.functions import definitions
 from workforce_analytics.functions.text import normalize_terminator, strip_whitespace, uppercase_keywords
 
 # Schemas every database has that hold no user objects.
@@ -98,9 +98,33 @@ def table_column_dictionary(objects: DataFrame) -> DataFrame:
     count once; tables without a definition or a column list give no rows.
     """
     tables = objects.where((F.col("object_type") == "BASE TABLE") & F.col("ddl").isNotNull()).distinct()
-    return tables.select(
-        *SCHEMA_KEYS, F.col("object_name").alias("table_name"), F.explode(declared_columns(F.col("ddl"))).alias("column")
-    ).select(*SCHEMA_KEYS, "table_name", "column.*")
+    items = tables.select(
+        *SCHEMA_KEYS, F.col("object_name").alias("table_name"), definitions.table_items(F.col("ddl")).alias("items")
+    )
+    keys = F.transform(F.filter("items", definitions.is_constraint), lambda item: F.named_struct(
+        F.lit("primary"), definitions.declares(item, "primary", "key"),
+        F.lit("parent"), F.when(definitions.declares(item, "foreign", "key"), definitions.parent_table(item)),
+        F.lit("columns"), definitions.constrained_columns(item),
+    ))
+    columns = items.select(
+        *SCHEMA_KEYS, "table_name", keys.alias("keys"),
+        F.posexplode(F.filter("items", lambda item: ~definitions.is_constraint(item))).alias("at", "item"),
+    ).withColumn("column_name", definitions.column_name(F.col("item")))
+
+    def holds_column(key: Column) -> Column:
+        return F.array_contains(key["columns"], F.col("column_name"))
+
+    item = F.col("item")
+    in_primary_key = definitions.declares(item, "primary", "key") | F.exists(
+        "keys", lambda key: key["primary"] & holds_column(key))
+    parents = F.filter("keys", lambda key: key["parent"].isNotNull() & holds_column(key))
+    return columns.select(
+        *SCHEMA_KEYS, "table_name", (F.col("at") + 1).alias("position"), "column_name",
+        definitions.column_type(item).alias("data_type"),
+        (~definitions.declares(item, "not", "null") & ~in_primary_key).alias("nullable"),
+        in_primary_key.alias("in_primary_key"),
+        F.coalesce(definitions.parent_table(item), F.try_element_at(parents, F.lit(-1))["parent"]).alias("references_table"),
+    )
 
 
 def schema_object_summary(schemata: DataFrame, objects: DataFrame) -> DataFrame:
