@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import random
 import re
@@ -238,11 +239,43 @@ def test_capital_lookalikes_fold_like_small_ones():
     assert toxicity.fold("ТRАSН ΤRASH тraѕh") == " trash trash trash "
 
 
-def test_exception_phrases_cancel_their_words():
-    lexicon = toxicity.Lexicon({" trash ": 3.0, " tras": 1.0})
-    found = lexicon.automaton()
-    assert toxicity.text_weight(toxicity.fold("You are tr4sh"), found) > 0
-    assert toxicity.text_weight(toxicity.fold("Put it in the trash can"), found) == 0
+def test_text_weight_agrees_with_a_plain_search():
+    # Terms and phrases are made up for the test.
+    lexicon = toxicity.Lexicon({" trash ": 3.0, " tras": 1.0, " scum ": 2.0, " scumb": 0.5}, ("trash can", "the trash", "pond scum"))
+
+    def places(text: str, part: str) -> list[tuple[int, int]]:
+        return [(k, k + len(part)) for k in range(len(text)) if text.startswith(part, k)]
+
+    def plain(text: str) -> float:
+        excused = [span for phrase in lexicon.exceptions for span in places(text, f" {phrase} ")]
+        return sum(
+            weight for term, weight in lexicon.weights.items() for a, b in places(text, term)
+            if not any(c <= a and b <= d for c, d in excused)
+        ) / math.sqrt(max(len(text.split()), 1))
+
+    found, rng = lexicon.automaton(), random.Random(5)
+    words = ["the", "trash", "tr4sh", "can", "scum", "scumbag", "pond", "you", "trashy", "."]
+    texts = ["", "You are tr4sh", "Put it in the trash can"] + [" ".join(rng.choices(words, k=rng.randint(1, 40))) for _ in range(300)]
+    weights = [toxicity.text_weight(toxicity.fold(t), found) for t in texts]
+    assert weights == pytest.approx([plain(toxicity.fold(t)) for t in texts])
+    assert weights[1] > 0 == weights[2]
+
+
+def test_exceptions_are_learned_from_clean_texts(spark):
+    # "grubzen" stands for an abusive word that is harmless in front of "bucket".
+    def text(i: int) -> str:
+        words = prose(i, 40).split()
+        for _ in range(3 * (i % 5 == 0)):
+            words.insert(rng.randrange(len(words)), "grubzen")
+        return " ".join(words) + (" grubzen bucket" if i % 25 == 1 else "")
+
+    rng = random.Random(2)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    lexicon = toxicity.learn_lexicon(frame(spark, [(i, text(i)) for i in range(600)]), labels)
+    assert " grubzen " in lexicon.weights and "grubzen bucket" in lexicon.exceptions
+    new = frame(spark, [(1, "A grubzen bucket and a Grubzen-Bucket stood here"), (2, "You grubzen, you grubzen")])
+    scores = {r["doc_id"]: r["score"] for r in new.select("doc_id", toxicity.toxicity_score(lexicon).alias("score")).collect()}
+    assert scores[1] < 0.5 <= scores[2]
 
 
 def test_without_labels_nothing_is_toxic(spark):

@@ -7,7 +7,9 @@ lexicon terms in one pass.  A text's weight is the sum over its matches, less
 those inside exception phrases, relative to its length.
 
 The lexicon is learned from labelled documents: whole words and word
-beginnings that are far more common in toxic documents than in others.
+beginnings that are far more common in toxic documents than in others.  So are
+the exceptions: two neighbouring words, one of them in the lexicon, that are
+no more common in toxic documents than in others.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import math
 import re
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import ahocorasick
 import numpy as np
@@ -30,11 +32,6 @@ MAX_TRAINING_DOCUMENTS = 10_000
 STEMS = (4, 5, 6, 7)
 # Log-likelihood ratio that a term must reach; chance gives a random word this much about once in a million.
 MIN_EVIDENCE = 24.0
-# Harmless phrases around words that are often abusive.
-EXCEPTIONS = (
-    "trash can", "trash cans", "trash bin", "trash bag", "trash collection", "class clown", "clown fish",
-    "pond scum", "soap scum", "idiot proof", "idiot light", "sore loser",
-)
 
 # Cyrillic and Greek letters that look like Latin ones, those that do so as capitals, and digits and signs written for letters.
 _LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝαοερτυνκι", "aeopcyxijsdhqwaoeptuvki"))
@@ -54,28 +51,35 @@ class Lexicon:
     """Weighted terms, each with its leading space (and a final one for whole words), and the score's scale."""
 
     weights: dict[str, float]
-    exceptions: tuple[str, ...] = EXCEPTIONS
+    exceptions: tuple[str, ...] = ()
     slope: float = 1.0
     offset: float = 0.0
 
     def automaton(self) -> ahocorasick.Automaton:
+        """Finds terms, with their length and weight, and exception phrases, with their length and no weight."""
         found = ahocorasick.Automaton()
         for term, weight in self.weights.items():
             found.add_word(term, (len(term), weight))
         for phrase in self.exceptions:
-            term = fold(phrase)
-            # What the phrase's own words would add is taken off again wherever it occurs.
-            excess = sum(w for t, w in self.weights.items() if t in term)
-            if excess:
-                found.add_word(term, (len(term), self.weights.get(term, 0.0) - excess))
+            found.add_word(fold(phrase), (len(fold(phrase)), None))
         found.make_automaton()
         return found
 
 
 def text_weight(folded: str, automaton: ahocorasick.Automaton) -> float:
-    """Weight of all matches for each square root of the number of words; long texts need more matches."""
-    total = sum(weight for _, (_, weight) in automaton.iter(folded)) if len(automaton) else 0.0
-    return max(total, 0.0) / math.sqrt(max(folded.count(" ") - 1, 1))
+    """Weight of all matches outside exception phrases, for each square root of the number of words.
+
+    So long texts need more matches.
+    """
+    matches = list(automaton.iter(folded)) if len(automaton) else []
+    terms = [(end - size, end, weight) for end, (size, weight) in matches if weight is not None]
+    phrases = [(end - size, end) for end, (size, weight) in matches if weight is None]
+    if phrases:
+        # Matches come in the order of their ends. A term is excused if a phrase that ends no earlier starts no later.
+        starts, ends = np.array(phrases).T
+        starts = np.append(np.minimum.accumulate(starts[::-1])[::-1], len(folded))
+        terms = [t for t in terms if starts[np.searchsorted(ends, t[1])] > t[0]]
+    return sum(weight for _, _, weight in terms) / math.sqrt(max(folded.count(" ") - 1, 1))
 
 
 def _terms(folded: str) -> set[str]:
@@ -83,11 +87,20 @@ def _terms(folded: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in STEMS if len(w) > n}
 
 
-def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
-) -> Lexicon:
-    """Lexicon and score scale from documents whose ``labels`` row has ``toxic`` 0 or 1.
+def _phrases(folded: str, automaton: ahocorasick.Automaton) -> set[str]:
+    """Pairs of neighbouring words of which at least one holds a lexicon term."""
+    ends = [end - 1 for end, _ in automaton.iter(folded)] if len(automaton) else []
+    if not ends:
+        return set()
+    words = folded.split()
+    firsts = np.flatnonzero(np.frombuffer(folded.encode("utf-32-le"), dtype=np.uint32) == ord(" "))
+    # The last letter of a match tells which word it is in.
+    hits = set((np.searchsorted(firsts, ends) - 1).tolist())
+    return {f"{words[k]} {words[k + 1]}" for hit in hits for k in (hit - 1, hit) if 0 <= k < len(words) - 1}
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> Lexicon:
+    """Lexicon, exception phrases and score scale from documents whose ``labels`` row has ``toxic`` 0 or 1.
 
     Uses the ``max_documents`` labelled documents with the least hash of
     their id.  Without labels of both kinds the lexicon is empty and every
@@ -105,9 +118,13 @@ def learn_lexicon(
     sample = docs.select("doc_id", "text").join(chosen, "doc_id")
     n, n_toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not n or not n_toxic or n == n_toxic:
-        return Lexicon({}, exceptions, 1.0, -3.0)
-    counts = sample.select("toxic", F.explode(terms("text")).alias("term")).groupBy("term").agg(
-        F.sum("toxic").alias("bad"), F.count("*").alias("all"))
+        return Lexicon({}, offset=-3.0)
+
+    def counted(found: Column) -> DataFrame:
+        """In how many toxic documents, and in how many of all, each term or phrase occurs."""
+        return sample.select("toxic", F.explode(found).alias("term")).groupBy("term").agg(
+            F.sum("toxic").alias("bad"), F.count("*").alias("all"))
+
     share = n_toxic / n
 
     def part(seen, expected):
@@ -117,12 +134,22 @@ def learn_lexicon(
     evidence = 2 * (part(bad, F.col("all") * share) + part(clean, F.col("all") * (1 - share)))
     weight = F.log((bad + 0.5) / (n_toxic + 1)) - F.log((clean + 0.5) / (n - n_toxic + 1))
     best = (
-        counts.where((bad > 2) & (weight > 2)).select("term", weight.alias("weight"), evidence.alias("evidence"))
+        counted(terms("text")).where((bad > 2) & (weight > 2)).select("term", weight.alias("weight"), evidence.alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").collect()
     )
-    lexicon = Lexicon({r["term"]: r["weight"] for r in best}, exceptions)
+    weights = {r["term"]: r["weight"] for r in best}
+
+    @F.pandas_udf("array<string>")
+    def phrases(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = Lexicon(weights).automaton()
+        for texts in batches:
+            yield pd.Series([list(_phrases(fold(t), automaton)) for t in texts])
+
+    harmless = counted(phrases("text")).where(weight <= 0).select("term").orderBy("term").collect()
+    lexicon = Lexicon(weights, tuple(r["term"] for r in harmless))
     rows = sample.select(text_weights(lexicon), "toxic").collect()
-    return Lexicon(lexicon.weights, exceptions, *_fit_scale(np.array(rows, dtype=float)))
+    slope, offset = _fit_scale(np.array(rows, dtype=float))
+    return replace(lexicon, slope=slope, offset=offset)
 
 
 def _fit_scale(rows: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> tuple[float, float]:
