@@ -6,10 +6,11 @@ All names and rows below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
+from workforce_analytics.functions.numeric import round_ratio_half_away
 from workforce_analytics.functions.text import (
     deploy_category,
     is_flagged,
@@ -84,6 +85,15 @@ def test_exact_mean_rounding(spark):
     assert _mean(spark, [D("0.01"), D("0.02")]) == D("0.0150")
 
 
+def test_ratios_of_very_large_sums_stay_exact(spark):
+    rows = [(D("12345678901234567890123456789.1250"), 1), (D("-98765432109876543210987654.3210"), 2080), (D("1.0000"), 0), (None, 3)]
+    df = spark.createDataFrame(rows, "total decimal(38,4), n int")
+    got = [r[0] for r in df.select(round_ratio_half_away(F.col("total"), 4, F.col("n"), 2)).collect()]
+    with localcontext(prec=60):
+        want = [(t / n).quantize(D("0.01"), ROUND_HALF_UP) if t is not None and n else None for t, n in rows]
+    assert got == want
+
+
 def _one(spark, expr, value):
     return spark.createDataFrame([(value,)], "s string").select(expr(F.col("s")).alias("r")).collect()[0]["r"]
 

@@ -28,7 +28,7 @@ def round_ratio_half_away(
     ``scale`` places, NULL when either side is NULL or the denominator is 0.
     """
     num = _unscaled(numerator, numerator_scale)
-    den = denominator.cast("decimal(38,0)")
+    den = F.nullif(denominator.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
     shift = scale - numerator_scale
     if shift >= 0:
         scaled = F.abs(num) * F.lit(10**shift).cast("decimal(38,0)")
@@ -36,13 +36,9 @@ def round_ratio_half_away(
     else:
         scaled = F.abs(num)
         div = den * F.lit(10 ** (-shift)).cast("decimal(38,0)")
-    # |n|/d rounded half up is floor((2|n| + d) / 2d).  With a 26-digit
-    # dividend and a 12-digit divisor Spark divides at scale 12, and a
-    # fraction of a 12-digit divisor is never within 1e-12 of the next whole
-    # number, so the floor is exact.  Larger magnitudes overflow loudly.
-    dividend = (scaled * 2 + div).cast("decimal(26,0)")
-    divisor = (div * 2).cast("decimal(12,0)")
-    quotient = F.floor(dividend / divisor).cast("decimal(26,0)")
+    # What is left after the remainder divides without a fraction, so no division here rounds.
+    rest = scaled % div
+    quotient = ((scaled - rest) / div).cast("decimal(38,0)") + F.when(rest * 2 >= div, 1).otherwise(0)
     signed = F.when(num < 0, -quotient).otherwise(quotient)
     result = signed / F.lit(10**scale).cast("decimal(38,0)")
     return F.when(den > 0, result.cast(f"decimal(38,{scale})"))
@@ -57,11 +53,6 @@ def mean_from_parts(total: Column, count: Column, value_scale: int, scale: int,
     return round_ratio_half_away(total, value_scale, count, scale).cast(out_type)
 
 
-def round_half_away(col: Column, scale: int) -> Column:
-    """Round a decimal half away from zero (SQL ``ROUND``, not banker's)."""
-    return F.round(col, scale)
-
-
 def fits_decimal(col: Column, precision: int, scale: int) -> Column:
     """True when a number, rounded half away from zero to ``scale`` places,
     has at most ``precision - scale`` integer digits; NULL stays NULL."""

@@ -108,7 +108,8 @@ def attach_salary_in_force(entries: DataFrame, intervals: DataFrame, date_col: s
     Adds ``salary_in_force`` (NULL when no salary row is dated on or before
     the day).  ``entries`` must carry ``employee_id``.
     """
-    iv = intervals.select(
+    # An interval that ends on its first day holds no day.
+    iv = intervals.where("valid_to IS NULL OR valid_to > valid_from").select(
         F.col("employee_id").alias("_iv_employee"),
         F.col("new_salary").alias("salary_in_force"),
         "valid_from",
