@@ -12,8 +12,10 @@ import re
 import string
 from collections import Counter
 from itertools import permutations
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +110,15 @@ def test_document_terms_hold_every_word_count(spark, monkeypatch, audited):
     assert Counter((i, frozenset(c.items())) for i, c in got) == Counter((i, frozenset(c.items())) for i, c in want)
 
 
+def test_stored_shards_lie_in_small_row_groups(spark, monkeypatch, audited):
+    monkeypatch.setattr(term_matrix, "SHARD_BYTES", 500)
+    docs = spark.createDataFrame(audited, SCHEMA).coalesce(1)
+    matrix, _ = term_matrix.document_terms(docs, F.col("doc_id"))
+    files = [pq.ParquetFile(urlparse(f).path).metadata for f in matrix.inputFiles() if "/shards/" in f]
+    sizes = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(sizes) > 10 and max(sizes) <= term_matrix.SHARDS_PER_ROW_GROUP
+
+
 # Secrets
 
 

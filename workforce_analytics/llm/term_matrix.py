@@ -29,6 +29,10 @@ from workforce_analytics.session import fresh_work_dir
 SHARD_BYTES = 4 << 20
 # Shards of one task are numbered from a multiple of this.
 SHARDS_PER_TASK = 1 << 32
+# Parquet readers hold a whole row group of arrays in memory, so stored row groups have few shards.
+SHARDS_PER_ROW_GROUP = 4
+# Words are numbered in this many parts, one after another in each task, which holds the words of one part only.
+WORD_PARTS = 1024
 
 
 def _list_of(values: pa.Array) -> pa.Array:
@@ -83,20 +87,21 @@ def coded_shards(docs: DataFrame, parts: int) -> DataFrame:
     return docs.select("text", "row").mapInArrow(split, schema)
 
 
-def numbered_words(dealt: DataFrame, parts: int) -> DataFrame:
+def numbered_words(dealt: DataFrame) -> DataFrame:
     """``(holder, part, numbers, first, added)`` from ``(holder, part, words)``.
 
     Words of one part are numbered as they come.  ``added`` holds the words
     that had no number before this row, whose numbers count up from
-    ``first``.  A task keeps the distinct words of its parts and nothing
-    else.
+    ``first``.  A task takes its parts one by one and keeps the distinct
+    words of the present one only.
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, dict[str, int]] = {}
+        present, seen = -1, {}
         for batch in batches:
             numbers, firsts, added = [], [], []
             for part, words in zip(batch.column(1).to_pylist(), batch.column(2)):
-                seen = known.setdefault(part, {})
+                if part != present:
+                    present, seen = part, {}
                 firsts.append(len(seen))
                 words = words.as_py()
                 numbers.append([seen.setdefault(word, len(seen)) for word in words])
@@ -105,7 +110,7 @@ def numbered_words(dealt: DataFrame, parts: int) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(numbers, pa.list_(pa.int32())), pa.array(firsts, pa.int32()),
                  pa.array(added, pa.list_(pa.string()))], ["holder", "part", "numbers", "first", "added"])
 
-    return dealt.repartition(parts, "part").mapInArrow(
+    return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(
         number, "holder long, part int, numbers array<int>, first int, added array<string>")
 
 
@@ -139,11 +144,12 @@ def document_terms(docs: DataFrame, row: Column) -> tuple[DataFrame, DataFrame]:
     repeated task cannot number words anew.
     """
     spark = docs.sparkSession
-    work, parts = fresh_work_dir(spark, "document-terms"), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    coded_shards(docs.select("text", row.alias("row")), parts).write.parquet(f"{work}/shards")
+    work, parts = fresh_work_dir(spark, "document-terms"), WORD_PARTS
+    coded_shards(docs.select("text", row.alias("row")), parts).write.option(
+        "parquet.block.row.count.limit", SHARDS_PER_ROW_GROUP).parquet(f"{work}/shards")
     shards = spark.read.parquet(f"{work}/shards")
     dealt = shards.select(F.col("shard").alias("holder"), F.posexplode("words").alias("part", "words"))
-    numbered_words(dealt, parts).write.parquet(f"{work}/words")
+    numbered_words(dealt).write.parquet(f"{work}/words")
     words = spark.read.parquet(f"{work}/words")
     dictionary = words.select("part", "first", F.posexplode("added").alias("place", "word")).select(
         "word", ((F.col("first") + F.col("place")).cast("long") * parts + F.col("part")).alias("word_id"))
