@@ -161,6 +161,20 @@ def test_ddl_archive_files(spark):
         f"database_name={r.database_name}" for r in table} | {"_SUCCESS"}
 
 
+def test_ddl_archive_writes_one_table_file_per_database_and_kind(spark):
+    out, setting = tempfile.mkdtemp(prefix="archive-"), "spark.sql.adaptive.coalescePartitions.enabled"
+    schemata = spark.createDataFrame([(f"D{d}", "S") for d in range(6)], "database_name string, schema_name string")
+    objects = spark.createDataFrame(
+        [(f"D{d}", "S", f"V{n}", "VIEW", "select 1") for d in range(6) for n in range(20)],
+        "database_name string, schema_name string, object_name string, object_type string, ddl string")
+    spark.conf.set(setting, "false")
+    try:
+        assert warehouse.export_ddl_archive(schemata, objects, out).count() == 120
+    finally:
+        spark.conf.set(setting, "true")
+    assert len([f for f in _files(f"{out}/table") if f.endswith(".parquet")]) == 6
+
+
 def _files(folder):
     return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names}
 

@@ -127,9 +127,13 @@ def timesheet_partitioned_export(spark: SparkSession, data_dir: str, out: str |
 def export_ddl_archive(schemata: DataFrame, objects: DataFrame, out: str) -> DataFrame:
     """Write the definition archive: one SQL file per path under
     ``out/files`` and the archive table under ``out/table``, partitioned by
-    database and kind.  Returns the table read back."""
+    database and kind.  Returns the table read back.
+
+    Entries are dealt by database and kind first, so that few tasks write to
+    the same folder, however many databases there are.
+    """
     spark = objects.sparkSession
-    archive = ddl_archive(schemata, objects).persist()
+    archive = ddl_archive(schemata, objects).hint("rebalance", F.col("database_name"), F.col("kind")).persist()
     try:
         archive.write.mode("overwrite").partitionBy("database_name", "kind").parquet(f"{out}/table")
         write_text_files(archive, f"{out}/files", "path", "ddl_text").agg(F.count(F.lit(1))).collect()
