@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import data_dir
+from workforce_analytics.operators import latest
 from workforce_analytics.plans import hr, releases, sampling
 
 JOBS = {
@@ -47,3 +48,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(timesheet_id)]" in plan
     plan = _plan(hr.department_salary_avg(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<employee_id:bigint,new_salary:decimal(18,2)>" in plan
+
+
+def test_effective_timesheets_are_dealt_into_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr(
+        "id AS timesheet_id", "id AS employee_id", "id AS project_id", "DATE'2024-01-01' AS work_date",
+        "CAST(1 AS DECIMAL(9,2)) AS hours_worked", "TIMESTAMP'2024-01-02' AS submitted_at")
+    effective = latest.effective_timesheets(rows)
+    assert effective.rdd.getNumPartitions() == 20 and effective.count() == 200
