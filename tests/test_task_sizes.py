@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from workforce_analytics.plans import workforce_models
+from workforce_analytics.plans import hr, workforce_models
 from workforce_analytics.session import sized_session
 from workforce_analytics.sources.extracts import RAW_SCHEMAS
 
@@ -23,6 +23,7 @@ def many_timesheets(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job, partitions", [
     (workforce_models._effective, 7),
+    (hr.foreign_key_discovery, 26),
 ])
 def test_shuffles_grow_with_the_timesheets(spark, many_timesheets, job, partitions):
     result = job(spark, many_timesheets)

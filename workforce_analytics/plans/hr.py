@@ -17,7 +17,7 @@ from workforce_analytics.operators.latest import current_employees, effective_ti
 from workforce_analytics.operators.staff_sketches import monthly_staff_sketches
 from workforce_analytics.operators.staff_sketches import staff_by_month_range as ranges_of_months
 from workforce_analytics.session import fresh_work_dir
-from workforce_analytics.sources.extracts import RAW_SCHEMAS, Extracts
+from workforce_analytics.sources.extracts import RAW_SCHEMAS, Extracts, sized_extracts
 
 HR_TABLE_NAMES = ["departments", "employees", "projects", "salary_history", "timesheets"]
 
@@ -214,7 +214,9 @@ def staff_by_month_range(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contained_columns({name: getattr(_x(spark, data_dir), name) for name in HR_TABLE_NAMES})
+    # A row has up to three values of one kind, and a value is counted for every column of its kind.
+    x = sized_extracts(spark, data_dir, rows_per_task=250_000)
+    return contained_columns({name: getattr(x, name) for name in HR_TABLE_NAMES})
 
 
 def department_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
