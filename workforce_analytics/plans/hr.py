@@ -34,14 +34,14 @@ def department_salary_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return reports.employee_project_summary(x.timesheets, x.employees, x.projects)
 
 
 # Timesheets
 
 def timesheet_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return effective_timesheets(_x(spark, data_dir).timesheets)
+    return effective_timesheets(sized_extracts(spark, data_dir).timesheets)
 
 
 def employee_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +61,15 @@ def daily_overbooking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ts.late_timesheets(_x(spark, data_dir).timesheets)
+    return ts.late_timesheets(sized_extracts(spark, data_dir).timesheets)
 
 
 def timesheet_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ts.timesheet_id_conflicts(_x(spark, data_dir).timesheets)
+    return ts.timesheet_id_conflicts(sized_extracts(spark, data_dir).timesheets)
 
 
 def work_before_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return ts.work_before_join(effective_timesheets(x.timesheets), x.employees)
 
 
@@ -78,32 +78,32 @@ def employee_work_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return ts.employee_activity_span(x.employees, effective_timesheets(x.timesheets))
 
 
 def employees_without_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return ts.employees_without_timesheets(x.employees, x.timesheets)
 
 
 def projects_without_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return ts.projects_without_timesheets(x.projects, x.timesheets)
 
 
 def weekday_hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return ts.weekday_hours_profile(effective_timesheets(x.timesheets), x.employees)
 
 
 def department_hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return ts.department_hours_rollup(effective_timesheets(x.timesheets), x.employees)
 
 
 def top_projects_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return ts.top_projects_by_hours(effective_timesheets(x.timesheets), x.projects)
 
 
@@ -161,22 +161,22 @@ def department_payroll_month_end(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def timesheet_salary_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return costs.timesheet_salary_asof(effective_timesheets(x.timesheets), x.salary_history)
 
 
 def project_labor_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return costs.project_labor_cost(effective_timesheets(x.timesheets), x.salary_history)
 
 
 def project_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return costs.project_budget_burn(x.projects, effective_timesheets(x.timesheets), x.salary_history)
 
 
 def department_monthly_labor_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return costs.department_monthly_labor_cost(effective_timesheets(x.timesheets), x.salary_history, x.employees)
 
 
@@ -208,7 +208,7 @@ def employee_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
 
 def staff_by_month_range(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stores one summary per department and month under ``out`` and answers all ranges from them."""
-    x, out = _x(spark, data_dir), out or fresh_work_dir(spark, "staff-summaries")
+    x, out = sized_extracts(spark, data_dir), out or fresh_work_dir(spark, "staff-summaries")
     monthly_staff_sketches(x.timesheets, x.employees).write.mode("overwrite").parquet(f"{out}/months")
     return ranges_of_months(spark.read.parquet(f"{out}/months"))
 
@@ -239,11 +239,11 @@ def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.month_close_restatement(_x(spark, data_dir).timesheets)
+    return records.month_close_restatement(sized_extracts(spark, data_dir).timesheets)
 
 
 def employee_record_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = _x(spark, data_dir)
+    x = sized_extracts(spark, data_dir)
     return records.employee_records(x.employees, x.salary_history, x.timesheets)
 
 
