@@ -25,6 +25,7 @@ def many_timesheets(spark, tmp_path_factory):
     (workforce_models._effective, 7),
     (hr.foreign_key_discovery, 26),
     (hr.employee_work_streaks, 7),
+    (hr.hr_constraint_audit, 7),
 ])
 def test_shuffles_grow_with_the_timesheets(spark, many_timesheets, job, partitions):
     result = job(spark, many_timesheets)
