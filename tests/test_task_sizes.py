@@ -26,6 +26,7 @@ def many_timesheets(spark, tmp_path_factory):
     (hr.foreign_key_discovery, 26),
     (hr.employee_work_streaks, 7),
     (hr.hr_constraint_audit, 7),
+    (hr.monthly_project_hours, 7),
 ])
 def test_shuffles_grow_with_the_timesheets(spark, many_timesheets, job, partitions):
     result = job(spark, many_timesheets)
