@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from workforce_analytics.plans import hr, workforce_models
+from workforce_analytics.plans import hr, sampling, workforce_models
 from workforce_analytics.session import sized_session
 from workforce_analytics.sources.extracts import RAW_SCHEMAS
 
@@ -27,12 +27,19 @@ def many_timesheets(spark, tmp_path_factory):
     (hr.employee_work_streaks, 7),
     (hr.hr_constraint_audit, 7),
     (hr.monthly_project_hours, 7),
+    (sampling.approx_distinct_employees_per_project, 7),
 ])
 def test_shuffles_grow_with_the_timesheets(spark, many_timesheets, job, partitions):
     result = job(spark, many_timesheets)
     assert int(result.sparkSession.conf.get("spark.sql.shuffle.partitions")) == partitions
 
 
+def test_a_project_has_one_sketch_in_all(spark, many_timesheets, capsys):
+    sampling.approx_distinct_employees_per_project(spark, many_timesheets).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+
+
 def test_a_sized_session_keeps_settings_and_leaves_the_first_alone(spark):
     before = spark.conf.getAll
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")

@@ -10,15 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce_analytics.operators.latest import TIMESHEET_COLUMNS
+from workforce_analytics.operators.latest import TIMESHEET_COLUMNS, dealt_by_key
 from workforce_analytics.session import checkpoint_root
 
 
 def approx_distinct_employees_per_project(timesheets: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct employees per project (relative
-    standard deviation ``rsd``; 0 when every employee id is NULL)."""
+    standard deviation ``rsd``; 0 when every employee id is NULL).
+
+    A sketch takes some 13 kB, so rows are dealt by project first: each project
+    then has one sketch in all, not one in every task that reads some of its rows.
+    """
+    rows = timesheets.select("project_id", "employee_id").where(F.col("project_id").isNotNull())
     return (
-        timesheets.where(F.col("project_id").isNotNull())
+        dealt_by_key(rows, "project_id", timesheets.count())
         .groupBy("project_id")
         .agg(F.approx_count_distinct("employee_id", rsd).alias("employees"))
     )
