@@ -119,6 +119,17 @@ def test_stored_shards_lie_in_small_row_groups(spark, monkeypatch, audited):
     assert sum(sizes) > 10 and max(sizes) <= term_matrix.SHARDS_PER_ROW_GROUP
 
 
+def test_stored_words_are_compact(spark, audited):
+    docs = spark.createDataFrame(audited, SCHEMA).coalesce(1).select("text", F.col("doc_id").alias("row"))
+    shard = term_matrix.coded_shards(docs, 8).first()
+    words = {w for _, text, _ in audited for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")}
+    assert len(shard["words"]) == 8 and sorted(" ".join(filter(None, shard["words"])).split(" ")) == sorted(words)
+    matrix, _ = term_matrix.document_terms(docs, F.col("row"))
+    stored = [pq.ParquetFile(urlparse(f).path).metadata for f in matrix.inputFiles()]
+    codecs = {m.row_group(g).column(c).compression for m in stored for g in range(m.num_row_groups) for c in range(m.num_columns)}
+    assert codecs == {"ZSTD"}
+
+
 # Secrets
 
 

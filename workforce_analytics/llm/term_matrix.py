@@ -2,8 +2,8 @@
 
 1. Tasks cut their documents into shards of about ``SHARD_BYTES`` of text and
    code each shard's words by a dictionary of its own.
-2. The words of these dictionaries are dealt by hash, as one array for each
-   shard and part.  Each part numbers its words, which makes the corpus
+2. The words of these dictionaries are dealt by hash, as one string for each
+   shard and part, parted by spaces.  Each part numbers its words, which makes the corpus
    dictionary.
 3. The numbers go back to the shards, whose codes become rows of (word id, count).
 
@@ -29,6 +29,8 @@ from workforce_analytics.session import fresh_work_dir
 SHARD_BYTES = 4 << 20
 # Shards of one task are numbered from a multiple of this.
 SHARDS_PER_TASK = 1 << 32
+# Stored shards and words are needed until the matrix is read, and stay small in this form.
+COMPRESSION = "zstd"
 # Parquet readers hold a whole row group of arrays in memory, so stored row groups have few shards.
 SHARDS_PER_ROW_GROUP = 4
 # Words are numbered in this many parts, one after another in each task, which holds the words of one part only.
@@ -54,7 +56,7 @@ def _shard(number: int, texts: pa.Array, rows: pa.Array, parts: int) -> list[pa.
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
     ends = np.append(0, np.cumsum(np.bincount(part.astype(np.int64), minlength=parts)))
-    dealt = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), coded.dictionary.take(pa.array(order)))
+    dealt = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), coded.dictionary.take(pa.array(order))), " ")
     codes = place[coded.indices.to_numpy()]
     return [pa.array([number], pa.int64()), *map(_list_of, (rows, pa.array(lengths), pa.array(codes), dealt))]
 
@@ -64,7 +66,7 @@ def coded_shards(docs: DataFrame, parts: int) -> DataFrame:
 
     ``codes`` are the words of all the shard's documents one after another,
     as places in its dictionary; ``lengths`` are the documents' word counts.
-    ``words`` is that dictionary, as one array for each of ``parts``.
+    ``words`` is that dictionary, as one string for each of ``parts``.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() * SHARDS_PER_TASK
@@ -82,7 +84,7 @@ def coded_shards(docs: DataFrame, parts: int) -> DataFrame:
     schema = T.StructType([
         T.StructField("shard", T.LongType()), T.StructField("rows", T.ArrayType(docs.schema["row"].dataType)),
         T.StructField("lengths", T.ArrayType(T.IntegerType())), T.StructField("codes", T.ArrayType(T.IntegerType())),
-        T.StructField("words", T.ArrayType(T.ArrayType(T.StringType()))),
+        T.StructField("words", T.ArrayType(T.StringType())),
     ])
     return docs.select("text", "row").mapInArrow(split, schema)
 
@@ -90,7 +92,7 @@ def coded_shards(docs: DataFrame, parts: int) -> DataFrame:
 def numbered_words(dealt: DataFrame) -> DataFrame:
     """``(holder, part, numbers, first, added)`` from ``(holder, part, words)``.
 
-    Words of one part are numbered as they come.  ``added`` holds the words
+    ``words`` and ``added`` are words parted by spaces, or empty.  Words of one part are numbered as they come.  ``added`` holds the words
     that had no number before this row, whose numbers count up from
     ``first``.  A task takes its parts one by one and keeps the distinct
     words of the present one only.
@@ -99,19 +101,19 @@ def numbered_words(dealt: DataFrame) -> DataFrame:
         present, seen = -1, {}
         for batch in batches:
             numbers, firsts, added = [], [], []
-            for part, words in zip(batch.column(1).to_pylist(), batch.column(2)):
+            for part, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 if part != present:
                     present, seen = part, {}
                 firsts.append(len(seen))
-                words = words.as_py()
+                words = text.split(" ") if text else []
                 numbers.append([seen.setdefault(word, len(seen)) for word in words])
-                added.append([word for word, n in zip(words, numbers[-1]) if n >= firsts[-1]])
+                added.append(" ".join([word for word, n in zip(words, numbers[-1]) if n >= firsts[-1]]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(numbers, pa.list_(pa.int32())), pa.array(firsts, pa.int32()),
-                 pa.array(added, pa.list_(pa.string()))], ["holder", "part", "numbers", "first", "added"])
+                 pa.array(added, pa.string())], ["holder", "part", "numbers", "first", "added"])
 
     return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(
-        number, "holder long, part int, numbers array<int>, first int, added array<string>")
+        number, "holder long, part int, numbers array<int>, first int, added string")
 
 
 def _compressed_rows(parts: int, shard: pa.Table, columns: pa.Table) -> pa.Table:
@@ -146,12 +148,13 @@ def document_terms(docs: DataFrame, row: Column) -> tuple[DataFrame, DataFrame]:
     spark = docs.sparkSession
     work, parts = fresh_work_dir(spark, "document-terms"), WORD_PARTS
     coded_shards(docs.select("text", row.alias("row")), parts).write.option(
-        "parquet.block.row.count.limit", SHARDS_PER_ROW_GROUP).parquet(f"{work}/shards")
+        "parquet.block.row.count.limit", SHARDS_PER_ROW_GROUP).parquet(f"{work}/shards", compression=COMPRESSION)
     shards = spark.read.parquet(f"{work}/shards")
     dealt = shards.select(F.col("shard").alias("holder"), F.posexplode("words").alias("part", "words"))
-    numbered_words(dealt).write.parquet(f"{work}/words")
+    numbered_words(dealt).write.parquet(f"{work}/words", compression=COMPRESSION)
     words = spark.read.parquet(f"{work}/words")
-    dictionary = words.select("part", "first", F.posexplode("added").alias("place", "word")).select(
+    added = words.where("added != ''").select("part", "first", F.posexplode(F.split("added", " ")).alias("place", "word"))
+    dictionary = added.select(
         "word", ((F.col("first") + F.col("place")).cast("long") * parts + F.col("part")).alias("word_id"))
     coded = shards.select("shard", "rows", "lengths", "codes")
     long_list, int_list = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
